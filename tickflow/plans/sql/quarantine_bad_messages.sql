@@ -1,0 +1,2 @@
+WITH /*good_ticks*/
+SELECT topic, "partition", "offset", arrival_ts, value FROM checked WHERE NOT good
