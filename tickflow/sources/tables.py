@@ -42,3 +42,13 @@ def price_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consumer-group offset commit log."""
     return read_table(spark, tables_dir, "group_offsets")
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read a stored table as a file stream (new files of the table arrive as new batches)."""
+    schema = read_table(spark, tables_dir, name).schema
+    return (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", f"{name}.parquet")
+        .parquet(tables_dir)
+    )
