@@ -13,9 +13,11 @@ from tickflow.operators.decode import (
     good_ticks,
     message_quality,
     validate_messages,
+    with_decoded,
 )
-from tickflow.schema import DECODED_COLUMNS
+from tickflow.schema import DECODED_COLUMNS, MESSAGE_KEY
 from tickflow.sources import tables
+from tickflow.sources.storage import run_dir
 
 
 def decode_tick_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,3 +158,51 @@ def drop_repeated_messages(
         return unique
     unique.write.mode("overwrite").parquet(output_dir)
     return spark.read.parquet(output_dir)
+
+
+def with_arrival_partitions(ticks: DataFrame) -> DataFrame:
+    """Add arrival_date and arrival_hour, the UTC date and hour (0-23) of arrival_ts."""
+    seconds = epoch_second(F.col("arrival_ts"))
+    return ticks.withColumn(
+        "arrival_date", F.date_from_unix_date(F.floor(seconds / F.lit(86_400)).cast("int"))
+    ).withColumn("arrival_hour", F.pmod(F.floor(seconds / F.lit(3_600)), F.lit(24)).cast("int"))
+
+
+def land_typed_ticks(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    files_per_hour: int = 8,
+) -> DataFrame:
+    """Land good ticks as a typed table partitioned by arrival date and hour, bad ones in quarantine.
+
+    Rows are hash-partitioned on (arrival_date, arrival_hour, a salt of the
+    message position): landing copies of a message meet in one task, where
+    they are removed, and every hour is written as about ``files_per_hour``
+    files by as many tasks, so no hour is squeezed through a single task.
+    Both tables are written with dynamic partition overwrite: a rerun or a
+    restart after a failure replaces the partitions it produces instead of
+    appending to them, so no row is landed twice. Returns the landed table.
+    """
+    output_dir = output_dir or run_dir(spark, "landed-ticks")
+    messages = tables.tick_messages(spark, tables_dir).select(*MESSAGE_KEY, "arrival_ts", "value")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in MESSAGE_KEY]), F.lit(files_per_hour))
+    decoded = with_arrival_partitions(with_decoded(messages)).withColumn("_salt", salt)
+    spread = decoded.repartition("arrival_date", "arrival_hour", "_salt")
+    good = spread.where(F.col("reason").isNull()).select(
+        *DECODED_COLUMNS, "arrival_date", "arrival_hour", "_salt"
+    ).distinct()
+    bad = spread.where(F.col("reason").isNotNull()).select(
+        *MESSAGE_KEY, "arrival_ts", "value", "reason", "arrival_date", "arrival_hour", "_salt"
+    ).distinct()
+    for rows, name in ((good, "ticks"), (bad, "quarantine")):
+        (
+            rows.drop("_salt")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("arrival_date", "arrival_hour")
+            .parquet(f"{output_dir}/{name}")
+        )
+    return spark.read.parquet(f"{output_dir}/ticks").select(
+        *DECODED_COLUMNS, "arrival_date", "arrival_hour"
+    )

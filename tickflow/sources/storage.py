@@ -39,4 +39,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Used where a small intermediate feeds both a driver-side decision and the
     rest of the plan, so that it is computed once and survives executor loss.
     """
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)
