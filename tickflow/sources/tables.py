@@ -45,10 +45,17 @@ def group_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a stored table as a file stream (new files of the table arrive as new batches)."""
-    schema = read_table(spark, tables_dir, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(tables_dir)
-    )
+    """Read a stored table as a file stream (new files of the table arrive as new batches).
+
+    A table stored as a folder of files is watched as that folder; a table
+    stored as one file is watched through its parent folder with a file-name
+    filter, since a file stream needs a folder.
+    """
+    batch = read_table(spark, tables_dir, name)
+    path = table_path(tables_dir, name)
+    files = batch.inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    reader = spark.readStream.schema(batch.schema)
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(path)
