@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.functions.time import epoch_second
 from tickflow.operators.windows import assign_windows, sliding_sums
 
+_SEC = "_sec"
+_BLOCK = "_block"
+
 
 def window_sum_join(
     ticks: DataFrame,
@@ -20,20 +24,68 @@ def window_sum_join(
     long: int = 30,
     slide: int = 1,
     sum_name: str = "volume_30s",
+    block_seconds: int = 3600,
 ) -> DataFrame:
     """Pair every tick of each short window with its key's sum of ``value`` over the long window.
 
     One row per tick and window end ``E`` whose short window holds it, with
     ``window_end``, ``tick_cols``, ``key`` and ``sum_name``. When the short
     window lies inside the long one every tick finds its sum, which includes
-    its own value. The join is an equi-join on (key, window_end), so a hot
-    key is spread over its window ends.
+    its own value.
+
+    With a one-second slide, a tick in second ``s`` needs the long sums of
+    ``E = s+1 .. s+short`` only. Those are computed per one-second pane with
+    range-framed window sums (``E = s+k`` covers panes ``s+k-long .. s+k-1``)
+    inside blocks of ``block_seconds``; each pane is copied into the
+    neighbouring block that needs it, so a window partition never holds more
+    than a block plus ``long + short`` seconds of one key. Ticks then join
+    their pane once on (key, second), and expand into their ``short`` rows
+    after the join.
     """
     kept = ticks.where(
         F.col(key).isNotNull() & F.col(value).isNotNull() & F.col(time_col).isNotNull()
     )
-    sums = sliding_sums(kept, [key], {sum_name: F.col(value)}, time_col, long, slide)
     cols = [c for c in tick_cols if c != key]
+    if slide != 1 or short > long:
+        return _expanded_join(kept, cols, key, value, time_col, short, long, slide, sum_name)
+
+    block = max(block_seconds, long + short)
+    # Both branches below start from this one frame, with the join key's
+    # null check already in place, so their plans stay identical and Spark
+    # reads and de-duplicates the input once for both.
+    base = kept.select(*cols, key, value, epoch_second(F.col(time_col)).alias(_SEC)).where(
+        F.col(_SEC).isNotNull()
+    )
+    panes = base.groupBy(key, _SEC).agg(F.sum(value).alias("_v"))
+    first_block = F.floor((F.col(_SEC) + F.lit(1 - short)) / F.lit(block)).cast("long")
+    last_block = F.floor((F.col(_SEC) + F.lit(long - 1)) / F.lit(block)).cast("long")
+    placed = panes.select(
+        key,
+        _SEC,
+        "_v",
+        F.explode(F.sequence(first_block, last_block)).alias(_BLOCK),
+    ).withColumn("_home", F.col(_BLOCK) == F.floor(F.col(_SEC) / F.lit(block)))
+    w = Window.partitionBy(key, _BLOCK).orderBy(_SEC)
+    sums = F.array(
+        *[F.sum("_v").over(w.rangeBetween(k - long, k - 1)) for k in range(1, short + 1)]
+    )
+    pane_sums = placed.select(key, _SEC, "_home", sums.alias("_sums")).where(F.col("_home"))
+
+    keyed = base.select(*cols, key, _SEC)
+    joined = keyed.join(pane_sums.drop("_home"), [key, _SEC], "inner")
+    return joined.select(
+        *cols, key, _SEC, F.posexplode("_sums").alias("_k", sum_name)
+    ).select(
+        F.timestamp_seconds(F.col(_SEC) + F.col("_k") + F.lit(1)).alias("window_end"),
+        *cols,
+        key,
+        F.col(sum_name).cast("long").alias(sum_name),
+    )
+
+
+def _expanded_join(kept, cols, key, value, time_col, short, long, slide, sum_name):
+    """General slides: sum every long window, expand ticks into short windows, equi-join."""
+    sums = sliding_sums(kept, [key], {sum_name: F.col(value)}, time_col, long, slide)
     short_rows = assign_windows(kept.select(*cols, key, time_col), time_col, short, slide)
     return short_rows.join(sums, [key, "window_end"], "inner").select(
         "window_end", *cols, key, sum_name
