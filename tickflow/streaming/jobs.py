@@ -38,6 +38,15 @@ def running_totals_stream(ticks: DataFrame) -> DataFrame:
     return ticks.groupBy("name").agg(F.sum("volume").cast("long").alias("total_volume"))
 
 
+def running_message_count_stream(messages: DataFrame) -> DataFrame:
+    """Raw messages received since the stream started, bad ones included (complete mode).
+
+    Nothing is decoded; landing copies should be removed first with
+    ``dedupe_copies`` when the source can repeat records.
+    """
+    return messages.groupBy().agg(F.count(F.lit(1)).alias("message_count"))
+
+
 def sliding_volume_stream(ticks: DataFrame, length: int = 30, slide: int = 1) -> DataFrame:
     """Per symbol and sliding arrival window, the 64-bit volume (update or append mode)."""
     return ticks.groupBy(
