@@ -1,4 +1,8 @@
-"""Streaming jobs equal their table forms, and resume from checkpoints without loss or doubling."""
+"""Streaming jobs equal their table forms, and resume from checkpoints without loss or doubling.
+
+Each test feeds the stored topic records into a folder in arrival-time
+slices; every appended slice is picked up as the next micro-batch.
+"""
 
 from __future__ import annotations
 
@@ -15,6 +19,29 @@ from tickflow.plans import codec, totals
 from tickflow.plans.inputs import decoded_ticks
 from tickflow.streaming import jobs
 from tickflow.streaming.relay import start_relay
+from tickflow.streaming.sources import folder_message_stream
+
+
+class Feed:
+    """The topic records of a table set, appended to a folder one slice at a time."""
+
+    def __init__(self, spark, tables, folder, slices=4):
+        self.spark = spark
+        self.messages = spark.read.parquet(os.path.join(tables, "tick_messages.parquet"))
+        self.folder = folder
+        b = self.messages.agg(F.min(F.unix_micros("arrival_ts")), F.max(F.unix_micros("arrival_ts"))).first()
+        lo, hi = b[0], b[1] + 1
+        step = -(-(hi - lo) // slices)
+        self.ranges = [(a, min(a + step, hi)) for a in range(lo, hi, step)]
+
+    def append(self, start, stop=None):
+        micros = F.unix_micros("arrival_ts")
+        for lo, hi in self.ranges[start:stop]:
+            self.messages.where((micros >= lo) & (micros < hi)).write.mode("append").parquet(self.folder)
+        return self.ranges[start:stop]
+
+    def stream(self):
+        return folder_message_stream(self.spark, self.folder)
 
 
 def same(a, b):
@@ -22,47 +49,72 @@ def same(a, b):
 
 
 def test_running_volume_survives_restart(spark, tmp_path):
-    tables = data_dir("sf0.01")
-    streamed = jobs.stream_running_volume_restart(spark, tables, workdir=str(tmp_path))
+    tables, work = data_dir("sf0.01"), str(tmp_path)
+    feed = Feed(spark, tables, os.path.join(work, "topic"))
+    out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+    feed.append(0, 2)
+    jobs.start_running_volume(feed.stream(), out, ck, available_now=True).awaitTermination()
+    halfway = jobs.read_running_volume(spark, out).agg(F.sum("total_volume")).first()[0]
+    feed.append(2)
+    jobs.start_running_volume(feed.stream(), out, ck, available_now=True).awaitTermination()
     table = totals.running_volume_by_name(spark, tables).drop("rank")
-    assert same(streamed, table)
+    assert 0 < halfway < table.agg(F.sum("total_volume")).first()[0]
+    assert same(jobs.read_running_volume(spark, out), table)
 
 
 def test_sliding_volume_stream_equals_table(spark, tmp_path):
-    tables = data_dir("sf0.01")
-    streamed = jobs.stream_window_volume_by_symbol(spark, tables, workdir=str(tmp_path))
-    ticks = decoded_ticks(spark, tables)
-    table = sliding_sums(ticks, ["symbol"], {"volume_30s": F.col("volume")}, "arrival_ts", 30, 1)
-    assert same(streamed.select("symbol", "window_end", "volume_30s"), table)
+    tables, work = data_dir("sf0.01"), str(tmp_path)
+    feed = Feed(spark, tables, os.path.join(work, "topic"))
+    feed.append(0)
+    out = os.path.join(work, "out")
+    jobs.start_window_volume(feed.stream(), out, os.path.join(work, "ck"), available_now=True).awaitTermination()
+    table = sliding_sums(decoded_ticks(spark, tables), ["symbol"], {"volume_30s": F.col("volume")}, "arrival_ts", 30, 1)
+    assert same(jobs.read_window_volume(spark, out).select("symbol", "window_end", "volume_30s"), table)
 
 
 def test_watermarked_counts_equal_table_for_closed_windows(spark, tmp_path):
-    tables = data_dir("sf0.01")
-    streamed = jobs.stream_count_apple_ticks_watermarked(spark, tables, workdir=str(tmp_path))
+    tables, work = data_dir("sf0.01"), str(tmp_path)
+    feed = Feed(spark, tables, os.path.join(work, "topic"))
+    feed.append(0)
+    out = os.path.join(work, "out")
+    jobs.start_watermarked_count(feed.stream(), out, os.path.join(work, "ck"), available_now=True).awaitTermination()
+    streamed = jobs.read_window_counts(spark, out)
     ticks = decoded_ticks(spark, tables).withColumn("hit", (F.col("name") == "Apple").cast("long"))
     table = sliding_sums(ticks, [], {"tick_count": F.col("hit")}, "arrival_ts", 5, 1)
     assert streamed.count() > 0
-    assert streamed.join(table, "window_end", "left_anti").count() == 0
     assert same(streamed, table.join(streamed.select("window_end"), "window_end", "left_semi"))
 
 
 def test_heartbeat_reports_every_second(spark, tmp_path):
-    tables = data_dir("sf0.01")
-    streamed = jobs.stream_zero_count_heartbeat(spark, tables, workdir=str(tmp_path))
-    ends = streamed.agg(F.min(F.unix_seconds("window_end")).alias("lo"), F.max(F.unix_seconds("window_end")).alias("hi"), F.count("*").alias("n")).first()
-    assert ends.n == ends.hi - ends.lo + 1
-    ticks = decoded_ticks(spark, tables).where(F.col("name") == "Apple")
-    counted = sliding_counts(ticks, [], "arrival_ts", 5, 1)
-    joined = streamed.join(counted.withColumnRenamed("tick_count", "expected"), "window_end", "left")
+    tables, work = data_dir("sf0.01"), str(tmp_path)
+    feed = Feed(spark, tables, os.path.join(work, "topic"))
+    pulses = os.path.join(work, "pulses")
+    for lo, hi in feed.append(0):
+        # One made-up pulse per whole second of the slice.
+        spark.range(-(-lo // 10**6), -(-hi // 10**6)).select(
+            F.timestamp_seconds("id").alias("arrival_ts")
+        ).write.mode("append").parquet(pulses)
+    heartbeat = spark.readStream.schema("arrival_ts timestamp").parquet(pulses)
+    out = os.path.join(work, "out")
+    jobs.start_heartbeat_count(feed.stream(), heartbeat, out, os.path.join(work, "ck"), available_now=True).awaitTermination()
+    streamed = jobs.read_window_counts(spark, out)
+    ends = streamed.agg(F.min(F.unix_seconds("window_end")), F.max(F.unix_seconds("window_end")), F.count("*")).first()
+    assert ends[2] == ends[1] - ends[0] + 1
+    apple = decoded_ticks(spark, tables).where(F.col("name") == "Apple")
+    counted = sliding_counts(apple, [], "arrival_ts", 5, 1).withColumnRenamed("tick_count", "expected")
+    joined = streamed.join(counted, "window_end", "left")
     assert joined.where(F.col("tick_count") != F.coalesce("expected", F.lit(0))).count() == 0
     assert streamed.where("tick_count = 0").count() > 0
 
 
 def test_stream_join_equals_table_for_emitted_windows(spark, tmp_path):
-    tables = data_dir("sf0.01")
-    streamed = jobs.stream_window_join_append(spark, tables, workdir=str(tmp_path))
-    ticks = decoded_ticks(spark, tables)
-    pairs = window_sum_join(ticks, ["topic", "partition", "offset", "name"])
+    tables, work = data_dir("sf0.01"), str(tmp_path)
+    feed = Feed(spark, tables, os.path.join(work, "topic"))
+    feed.append(0)
+    out = os.path.join(work, "out")
+    jobs.start_window_join(feed.stream(), out, os.path.join(work, "ck"), available_now=True).awaitTermination()
+    streamed = jobs.read_window_pairs(spark, out)
+    pairs = window_sum_join(decoded_ticks(spark, tables), ["topic", "partition", "offset", "name"])
     order = [F.col("volume_30s").desc(), F.col("symbol"), F.col("topic"), F.col("partition"), F.col("offset")]
     table = top_k_per_group(pairs, ["window_end"], order, 10).select(streamed.columns)
     emitted = streamed.select("window_end").distinct()
@@ -71,14 +123,13 @@ def test_stream_join_equals_table_for_emitted_windows(spark, tmp_path):
 
 
 def test_relay_restart_loses_nothing(spark, tmp_path):
-    tables = data_dir("sf0.01")
-    work = str(tmp_path)
-    replay = jobs.Replay(spark, tables, work, slices=4)
+    tables, work = data_dir("sf0.01"), str(tmp_path)
+    feed = Feed(spark, tables, os.path.join(work, "topic"))
     out, quarantine, checkpoint = (os.path.join(work, p) for p in ("quotes", "quarantine", "ck"))
-    replay.feed(2)
-    start_relay(replay.stream(), out, quarantine, checkpoint, available_now=True).awaitTermination()
-    replay.feed()
-    start_relay(replay.stream(), out, quarantine, checkpoint, available_now=True).awaitTermination()
+    feed.append(0, 2)
+    start_relay(feed.stream(), out, quarantine, checkpoint, available_now=True).awaitTermination()
+    feed.append(2)
+    start_relay(feed.stream(), out, quarantine, checkpoint, available_now=True).awaitTermination()
     relayed = spark.read.parquet(out).select("value")
     expected = decoded_ticks(spark, tables).select(quote_text(F.col("symbol"), F.col("price")).alias("value"))
     assert same(relayed, expected)

@@ -3,7 +3,7 @@
     python -m tickflow.cli JOB TABLES_DIR OUTPUT [--checkpoint-dir DIR] [--show N]
 
 JOB is a job name such as ``join_recent_ticks_to_symbol_volume``; the job's
-module is found among ``tickflow.plans`` and ``tickflow.streaming.jobs``.
+module is found among ``tickflow.plans``.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ MODULES = (
     "tickflow.plans.codec",
     "tickflow.plans.quality",
     "tickflow.plans.sketches",
-    "tickflow.streaming.jobs",
 )
 
 

@@ -1,11 +1,11 @@
-"""Streaming forms of the window and running-total jobs.
-
-Each job replays the stored topic records into a watched folder in
-arrival-time slices, so a file stream sees them the way a topic delivers
-records, one slice per micro-batch; the same functions take a Kafka
-stream (``tickflow.streaming.sources.kafka_message_stream``) unchanged.
-Every query keeps its state and read positions in a checkpoint and writes
-each micro-batch idempotently under ``batch_id=<n>``.
+"""Streaming window and running-total jobs over a message stream.
+
+Every ``start_*`` function takes a streaming DataFrame of topic records
+(from ``kafka_message_stream`` or ``folder_message_stream``), starts one
+query that keeps its state and read positions in ``checkpoint``, and writes
+each micro-batch idempotently under ``<out>/batch_id=<n>``: a batch replayed
+after a crash overwrites its own folder. The matching ``read_*`` function
+turns the written batches into the job's current result.
 """
 
 from __future__ import annotations
@@ -19,10 +19,7 @@ from tickflow.functions.time import epoch_second, sliding_window_ends
 from tickflow.operators.decode import with_decoded
 from tickflow.operators.ranking import top_k_per_group
 from tickflow.schema import DECODED_COLUMNS, MESSAGE_KEY
-from tickflow.sources import tables
-from tickflow.sources.storage import run_dir
 from tickflow.streaming.relay import dedupe_copies, write_batch
-from tickflow.streaming.sources import append_slice, folder_message_stream, time_slices
 
 # -- building blocks ---------------------------------------------------------
 
@@ -66,6 +63,13 @@ def windowed_name_count_stream(ticks: DataFrame, length: int = 5, slide: int = 1
     ).agg(F.count_if(F.col("is_match")).cast("long").alias("tick_count"))
 
 
+def live_heartbeat(spark: SparkSession) -> DataFrame:
+    """A processing-time heartbeat for live feeds: one row per second from the rate source."""
+    return spark.readStream.format("rate").option("rowsPerSecond", 1).load().select(
+        F.col("timestamp").alias("arrival_ts")
+    )
+
+
 def batch_writer(folder: str, shape: Callable[[DataFrame], DataFrame] | None = None):
     """foreachBatch handler writing each (optionally reshaped) batch to ``folder/batch_id=<n>``."""
 
@@ -75,16 +79,31 @@ def batch_writer(folder: str, shape: Callable[[DataFrame], DataFrame] | None = N
     return handle
 
 
-def run_available(df: DataFrame, handler, checkpoint: str, mode: str) -> None:
-    """Process everything available now through ``handler`` and stop."""
-    query = (
+def start_query(
+    df: DataFrame,
+    handler,
+    checkpoint: str,
+    mode: str,
+    available_now: bool = False,
+    trigger_interval: str = "1 second",
+):
+    """Start a foreachBatch query; ``available_now`` processes what is there and stops."""
+    writer = (
         df.writeStream.outputMode(mode)
         .foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    writer = (
+        writer.trigger(availableNow=True)
+        if available_now
+        else writer.trigger(processingTime=trigger_interval)
+    )
+    return writer.start()
+
+
+def run_available(df: DataFrame, handler, checkpoint: str, mode: str) -> None:
+    """Process everything available now through ``handler`` and wait until done."""
+    start_query(df, handler, checkpoint, mode, available_now=True).awaitTermination()
 
 
 def latest_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,160 +127,94 @@ def _window_counts(batch: DataFrame) -> DataFrame:
     return batch.select(F.col("window.end").alias("window_end"), "tick_count")
 
 
-class Replay:
-    """Feeds stored topic records into a watched folder, slice by slice in arrival order."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str, workdir: str, slices: int = 4):
-        self.spark = spark
-        self.messages = tables.tick_messages(spark, tables_dir)
-        self.folder = f"{workdir}/topic"
-        self.ranges = time_slices(self.messages, slices)
-        self.fed = 0
-
-    def feed(self, count: int | None = None) -> list[tuple[int, int]]:
-        """Append the next ``count`` slices (all remaining when None); returns their ranges."""
-        end = len(self.ranges) if count is None else min(len(self.ranges), self.fed + count)
-        fed = self.ranges[self.fed:end]
-        for lo, hi in fed:
-            append_slice(self.messages, self.folder, lo, hi)
-        self.fed = end
-        return fed
-
-    def stream(self) -> DataFrame:
-        return folder_message_stream(self.spark, self.folder, max_files_per_trigger=None)
-
-
 # -- jobs ----------------------------------------------------------------------
 
 
-def stream_running_volume_restart(
-    spark: SparkSession, tables_dir: str, workdir: str | None = None, slices: int = 4
-) -> DataFrame:
-    """Running volume per name as a stream, stopped mid-way and restarted from its checkpoint.
+def start_running_volume(messages: DataFrame, out: str, checkpoint: str, **trigger):
+    """Running volume per name; every batch writes all totals (complete mode).
 
-    The first half of the slices is processed, the query stops, the rest
-    arrives, and a new query on the same checkpoint resumes with the saved
-    totals and read positions. Returns the final emitted totals.
+    Totals survive a stop: a new query on the same checkpoint resumes with
+    the saved totals and read positions.
     """
-    workdir = workdir or run_dir(spark, "running-volume-stream")
-    replay = Replay(spark, tables_dir, workdir, slices)
-    checkpoint, out = f"{workdir}/checkpoint", f"{workdir}/totals"
-    replay.feed(max(1, slices // 2))
-    for _ in range(2):
-        totals = running_totals_stream(decoded_stream(replay.stream()))
-        run_available(totals, batch_writer(out), checkpoint, "complete")
-        replay.feed()
+    totals = running_totals_stream(decoded_stream(messages))
+    return start_query(totals, batch_writer(out), checkpoint, "complete", **trigger)
+
+
+def read_running_volume(spark: SparkSession, out: str) -> DataFrame:
+    """The totals of the last emitted batch: name, total_volume."""
     return latest_batch(spark, out).select("name", "total_volume")
 
 
-def stream_window_volume_by_symbol(
-    spark: SparkSession,
-    tables_dir: str,
-    workdir: str | None = None,
-    slices: int = 4,
-    max_lateness: str = "1 hour",
-) -> DataFrame:
-    """Each symbol's thirty-second sliding volume as a stream, updated as late messages arrive.
+def start_window_volume(
+    messages: DataFrame, out: str, checkpoint: str, max_lateness: str = "1 hour", **trigger
+):
+    """Each symbol's thirty-second sliding volume, re-emitting windows that late messages change."""
+    sums = sliding_volume_stream(decoded_stream(messages, max_lateness))
+    return start_query(sums, batch_writer(out, _window_sums), checkpoint, "update", **trigger)
 
-    Update mode emits every window a batch changes; the result keeps, per
-    symbol and window, the value from the latest batch that emitted it.
-    """
-    workdir = workdir or run_dir(spark, "window-volume-stream")
-    replay = Replay(spark, tables_dir, workdir, slices)
-    checkpoint, out = f"{workdir}/checkpoint", f"{workdir}/windows"
-    replay.feed()
-    sums = sliding_volume_stream(decoded_stream(replay.stream(), max_lateness))
-    run_available(sums, batch_writer(out, _window_sums), checkpoint, "update")
+
+def read_window_volume(spark: SparkSession, out: str) -> DataFrame:
+    """Per symbol and window end, the value from the latest batch that emitted it."""
     return latest_per_key(spark, out, ["symbol", "window_end"], "volume_30s")
 
 
-def stream_count_apple_ticks_watermarked(
-    spark: SparkSession,
-    tables_dir: str,
-    workdir: str | None = None,
+def start_watermarked_count(
+    messages: DataFrame,
+    out: str,
+    checkpoint: str,
     name: str = "Apple",
     lateness: str = "30 seconds",
-    slices: int = 4,
-) -> DataFrame:
-    """Apple ticks per five-second sliding window as a stream, each window emitted once when closed.
+    **trigger,
+):
+    """``name`` ticks per five-second sliding window, each window emitted once when it closes.
 
     Ticks later than ``lateness`` behind the newest arrival are dropped;
-    windows are emitted in append mode once the watermark passes their end,
-    so windows newer than the final watermark stay open.
+    windows newer than the current watermark stay open.
     """
-    workdir = workdir or run_dir(spark, "apple-count-stream")
-    replay = Replay(spark, tables_dir, workdir, slices)
-    checkpoint, out = f"{workdir}/checkpoint", f"{workdir}/windows"
-    replay.feed()
-    ticks = decoded_stream(replay.stream(), lateness).withColumn(
-        "is_match", F.col("name") == F.lit(name)
-    )
+    ticks = decoded_stream(messages, lateness).withColumn("is_match", F.col("name") == F.lit(name))
     counts = windowed_name_count_stream(ticks)
-    run_available(counts, batch_writer(out, _window_counts), checkpoint, "append")
-    return spark.read.parquet(out).select("window_end", "tick_count")
-
+    return start_query(counts, batch_writer(out, _window_counts), checkpoint, "append", **trigger)
 
-def heartbeat_rows(spark: SparkSession, lo_us: int, hi_us: int) -> DataFrame:
-    """One row per whole second in [lo, hi) microseconds: the pulse that closes idle windows."""
-    first = -(-lo_us // 1_000_000)
-    last = -(-hi_us // 1_000_000)
-    return spark.range(first, last).select(F.timestamp_seconds("id").alias("arrival_ts"))
 
-
-def stream_zero_count_heartbeat(
-    spark: SparkSession,
-    tables_dir: str,
-    workdir: str | None = None,
+def start_heartbeat_count(
+    messages: DataFrame,
+    heartbeat: DataFrame,
+    out: str,
+    checkpoint: str,
     name: str = "Apple",
     lateness: str = "30 seconds",
-    slices: int = 4,
-) -> DataFrame:
-    """A count for every one-second slide of the Apple window, zero when no tick arrived.
-
-    A heartbeat stream with one row per second is unioned with the ticks,
-    so every window holds a row and is emitted even when idle. On a live
-    feed the heartbeat is the built-in rate source on processing time; on a
-    replay it is written alongside each slice of the topic.
+    **trigger,
+):
+    """A count for every one-second slide of the ``name`` window, zero when no tick arrived.
+
+    ``heartbeat`` is a stream with one ``arrival_ts`` row per second (on a
+    live feed, ``live_heartbeat``): unioned with the ticks, it puts a row in
+    every window, so idle windows are emitted with a zero count.
     """
-    workdir = workdir or run_dir(spark, "apple-heartbeat-stream")
-    replay = Replay(spark, tables_dir, workdir, slices)
-    pulse_folder = f"{workdir}/heartbeat"
-    for lo, hi in replay.feed():
-        heartbeat_rows(spark, lo, hi).write.mode("append").parquet(pulse_folder)
-    checkpoint, out = f"{workdir}/checkpoint", f"{workdir}/windows"
-    ticks = decoded_stream(replay.stream(), lateness).select(
+    ticks = decoded_stream(messages, lateness).select(
         "arrival_ts", (F.col("name") == F.lit(name)).alias("is_match")
     )
-    pulses = (
-        spark.readStream.schema("arrival_ts timestamp")
-        .parquet(pulse_folder)
-        .withWatermark("arrival_ts", lateness)
-        .select("arrival_ts", F.lit(False).alias("is_match"))
+    pulses = heartbeat.withWatermark("arrival_ts", lateness).select(
+        "arrival_ts", F.lit(False).alias("is_match")
     )
     counts = windowed_name_count_stream(ticks.unionByName(pulses))
-    run_available(counts, batch_writer(out, _window_counts), checkpoint, "append")
-    return spark.read.parquet(out).select("window_end", "tick_count")
+    return start_query(counts, batch_writer(out, _window_counts), checkpoint, "append", **trigger)
 
 
-def live_heartbeat(spark: SparkSession) -> DataFrame:
-    """A processing-time heartbeat for live feeds: one row per second from the rate source."""
-    return (
-        spark.readStream.format("rate")
-        .option("rowsPerSecond", 1)
-        .load()
-        .select(F.col("timestamp").alias("arrival_ts"), F.lit(False).alias("is_match"))
-    )
+def read_window_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Emitted windows: window_end, tick_count."""
+    return spark.read.parquet(out).select("window_end", "tick_count")
 
 
-def stream_window_join_append(
-    spark: SparkSession,
-    tables_dir: str,
-    workdir: str | None = None,
+def start_window_join(
+    messages: DataFrame,
+    out: str,
+    checkpoint: str,
     k: int = 10,
     lateness: str = "1 minute",
-    slices: int = 4,
-) -> DataFrame:
-    """Each tick of the last five seconds joined to its symbol's thirty-second volume, as a stream.
+    **trigger,
+):
+    """Each tick of the last five seconds joined to its symbol's thirty-second volume, ranked per batch.
 
     The thirty-second sums are a windowed aggregation in append mode. Each
     tick is expanded into the ends of the five-second windows that hold it,
@@ -271,11 +224,7 @@ def stream_window_join_append(
     ticks from its state, and the join runs in append mode. Each batch's
     pairs are ranked per window end and the top ``k`` written out.
     """
-    workdir = workdir or run_dir(spark, "window-join-stream")
-    replay = Replay(spark, tables_dir, workdir, slices)
-    checkpoint, out = f"{workdir}/checkpoint", f"{workdir}/pairs"
-    replay.feed()
-    ticks = decoded_stream(replay.stream(), lateness)
+    ticks = decoded_stream(messages, lateness)
     sums = (
         ticks.groupBy(F.window("arrival_ts", "30 seconds", "1 second").alias("window"), "symbol")
         .agg(F.sum("volume").cast("long").alias("volume_30s"))
@@ -310,9 +259,12 @@ def stream_window_join_append(
         F.col("partition").asc(),
         F.col("offset").asc(),
     ]
-    run_available(
-        pairs, batch_writer(out, lambda b: top_k_per_group(b, ["window_end"], order, k)), checkpoint, "append"
-    )
+    ranked = batch_writer(out, lambda b: top_k_per_group(b, ["window_end"], order, k))
+    return start_query(pairs, ranked, checkpoint, "append", **trigger)
+
+
+def read_window_pairs(spark: SparkSession, out: str) -> DataFrame:
+    """Emitted ranked pairs: window_end, rank, symbol, name, volume_30s, topic, partition, offset."""
     return spark.read.parquet(out).select(
         "window_end", "rank", "symbol", "name", "volume_30s", *MESSAGE_KEY
     )

@@ -81,27 +81,3 @@ def folder_message_stream(
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
-
-
-def time_slices(df: DataFrame, slices: int, time_col: str = "arrival_ts") -> list[tuple[int, int]]:
-    """Split the time span of ``df`` into ``slices`` consecutive [lo, hi) ranges of epoch microseconds."""
-    bounds = df.agg(
-        F.min(F.unix_micros(time_col)).alias("lo"), F.max(F.unix_micros(time_col)).alias("hi")
-    ).first()
-    if bounds is None or bounds["lo"] is None:
-        return []
-    lo, hi = bounds["lo"], bounds["hi"] + 1
-    step = max(1, -(-(hi - lo) // slices))
-    return [(a, min(a + step, hi)) for a in range(lo, hi, step)]
-
-
-def append_slice(
-    df: DataFrame, folder: str, lo: int, hi: int, time_col: str = "arrival_ts"
-) -> None:
-    """Append the rows with ``lo <= time < hi`` (epoch microseconds) to a watched folder.
-
-    Each append adds new files, which a file stream over the folder picks up
-    as the next micro-batch, the way a topic delivers its next records.
-    """
-    micros = F.unix_micros(time_col)
-    df.where((micros >= F.lit(lo)) & (micros < F.lit(hi))).write.mode("append").parquet(folder)
