@@ -206,3 +206,24 @@ def land_typed_ticks(
     return spark.read.parquet(f"{output_dir}/ticks").select(
         *DECODED_COLUMNS, "arrival_date", "arrival_hour"
     )
+
+
+def late_message_share_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: messages, how many arrived behind the partition's high-water mark,
+    their share and the worst lateness, to choose watermark delays."""
+    messages = drop_repeated(
+        tables.tick_messages(spark, tables_dir).select("topic", "partition", "offset", "arrival_ts")
+    )
+    counts = messages.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("message_count"))
+    late = out_of_order_messages(spark, tables_dir).groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("late_count"), F.max("lateness_us").alias("max_lateness_us")
+    )
+    joined = counts.join(late, ["topic", "partition"], "left")
+    return joined.select(
+        "topic",
+        "partition",
+        "message_count",
+        F.coalesce("late_count", F.lit(0)).cast("long").alias("late_count"),
+        (F.coalesce("late_count", F.lit(0)) / F.col("message_count")).alias("late_share"),
+        "max_lateness_us",
+    )

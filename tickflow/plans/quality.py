@@ -52,3 +52,17 @@ def symbol_name_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("issue").isNotNull())
         .select("seq", "symbol", "name", "listed_name", "issue")
     )
+
+
+def dormant_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed symbols with no landed tick at all, to find stale entries in the listing.
+
+    An anti-join of the listings against the distinct traded symbols; the
+    distinct symbols are pre-aggregated on every mapper, so the hot symbol
+    costs one row per task.
+    """
+    traded = tables.tick_files(spark, tables_dir).where(F.col("symbol").isNotNull()).select("symbol").distinct()
+    listed = tables.listings(spark, tables_dir)
+    return listed.join(traded, "symbol", "left_anti").select(
+        "symbol", "name", "currency", "stockExchange", "sector", "listed_on"
+    )
