@@ -24,8 +24,16 @@ from tickflow.streaming.relay import dedupe_copies, write_batch
 # -- building blocks ---------------------------------------------------------
 
 
-def decoded_stream(messages: DataFrame, max_copy_delay: str = "1 hour") -> DataFrame:
-    """Good ticks of a message stream, landing copies removed (columns of a decoded tick)."""
+def decoded_stream(
+    messages: DataFrame, max_copy_delay: str | None = "1 hour", watermark: str | None = None
+) -> DataFrame:
+    """Good ticks of a message stream, landing copies removed (columns of a decoded tick).
+
+    With ``max_copy_delay`` None (a Kafka source) no copies are removed and
+    ``watermark``, when given, bounds lateness for the windows downstream.
+    """
+    if max_copy_delay is None and watermark is not None:
+        messages = messages.withWatermark("arrival_ts", watermark)
     decoded = with_decoded(dedupe_copies(messages, max_copy_delay))
     return decoded.where(F.col("reason").isNull()).select(*DECODED_COLUMNS)
 

@@ -68,7 +68,7 @@ def start_price_writer(
     checkpoint: str,
     quarantine: str,
     latest: bool = False,
-    max_copy_delay: str = "1 hour",
+    max_copy_delay: str | None = "1 hour",
     available_now: bool = False,
     trigger_interval: str = "1 second",
 ):

@@ -19,13 +19,17 @@ from tickflow.schema import MESSAGE_KEY
 from tickflow.sinks.messages import KafkaTopic, publish
 
 
-def dedupe_copies(messages: DataFrame, max_copy_delay: str) -> DataFrame:
+def dedupe_copies(messages: DataFrame, max_copy_delay: str | None) -> DataFrame:
     """Drop landing copies of a record from a stream.
 
     Copies share every column, arrival time included, so state for a record
     is kept until the watermark passes its arrival time plus
     ``max_copy_delay``; records older than the watermark count as late.
+    A Kafka source delivers each offset once to a checkpointed query, so
+    pass None there: no de-duplication state is kept at all.
     """
+    if max_copy_delay is None:
+        return messages
     return messages.withWatermark("arrival_ts", max_copy_delay).dropDuplicatesWithinWatermark(
         list(MESSAGE_KEY)
     )
@@ -67,7 +71,7 @@ def start_relay(
     target: str | KafkaTopic,
     quarantine: str,
     checkpoint: str,
-    max_copy_delay: str = "1 hour",
+    max_copy_delay: str | None = "1 hour",
     available_now: bool = False,
     trigger_interval: str = "1 second",
 ):
