@@ -89,9 +89,3 @@ def sliding_counts(
 ) -> DataFrame:
     """Per key and window end, the number of rows in the window (null keys count as a key)."""
     return sliding_sums(df, keys, {count_name: F.lit(1).cast("long")}, time_col, length, slide)
-
-
-def tumbling_start(time_col: str, seconds: int) -> Column:
-    """Start of the UTC-aligned tumbling window of ``seconds`` that holds each row."""
-    start = F.floor(F.unix_micros(F.col(time_col)) / F.lit(seconds * 1_000_000)) * F.lit(seconds)
-    return F.timestamp_seconds(start.cast("long"))

@@ -2,11 +2,14 @@
 
 Job outputs and stream checkpoints must live on storage every executor can
 reach. The cluster names that folder in ``spark.checkpoint.dir``; jobs place
-their folders beneath it unless the caller passes an explicit path.
+their folders beneath it unless the caller passes an explicit path. Only a
+single-machine (``local[...]``) session without the setting gets a scratch
+folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +23,11 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own scratch folder is reachable by every task.
+        root = tempfile.mkdtemp(prefix="tickflow-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
