@@ -116,12 +116,11 @@ def quarantine_bad_messages(
 ) -> DataFrame:
     """Set aside every message that is not a good tick, with its position and a reason.
 
-    When ``output_dir`` is given the rows are written there as a Parquet
-    quarantine table and read back.
+    The rows are written as a Parquet quarantine table (under ``output_dir``,
+    by default a fresh folder in the shared checkpoint folder) and read back.
     """
     bad = bad_messages(tables.tick_messages(spark, tables_dir))
-    if output_dir is None:
-        return bad
+    output_dir = output_dir or run_dir(spark, "quarantine")
     bad.write.mode("overwrite").parquet(output_dir)
     return spark.read.parquet(output_dir)
 
@@ -129,10 +128,13 @@ def quarantine_bad_messages(
 def drop_repeated_messages(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Raw records with landing copies removed: one row per (topic, partition, offset)."""
+    """Raw records with landing copies removed: one row per (topic, partition, offset).
+
+    The result is written as a Parquet table (under ``output_dir``, by default
+    a fresh folder in the shared checkpoint folder) and read back.
+    """
     unique = drop_repeated(tables.tick_messages(spark, tables_dir))
-    if output_dir is None:
-        return unique
+    output_dir = output_dir or run_dir(spark, "unique-messages")
     unique.write.mode("overwrite").parquet(output_dir)
     return spark.read.parquet(output_dir)
 
