@@ -75,3 +75,14 @@ def test_insert_after_cell_removed(spark, table):
     table.upsert(rows(spark, [("APPL", None, 1)]), "u", 0)
     table.insert_if_absent(rows(spark, [("APPL", "9.0", 2)]), "w", 0)
     assert view(table)["APPL"] == "9.0"
+
+
+def test_concurrent_first_price_writers_agree_with_one_writer(spark):
+    from conftest import data_dir
+    from tickflow.plans import prices
+
+    tables = data_dir("sf0.001")
+    together = prices.store_first_prices_concurrent_writers(spark, tables, writers=3)
+    alone = prices.store_first_prices(spark, tables)
+    assert together.groupBy("row_key").count().where("count > 1").count() == 0
+    assert together.exceptAll(alone).count() == 0 and alone.exceptAll(together).count() == 0

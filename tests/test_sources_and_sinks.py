@@ -29,6 +29,8 @@ def test_kafka_options_from_committed_offsets(spark):
     parsed = json.loads(opts["startingOffsets"])
     assert set(parsed) == {"mkt.ticks.v1"}
     assert all(isinstance(v, int) for v in parsed["mkt.ticks.v1"].values())
+    landed = spark.read.parquet(f"{data_dir('sf0.01')}/tick_messages.parquet").where("topic = 'mkt.ticks.v1'")
+    assert {str(r.partition) for r in landed.select("partition").distinct().collect()} <= set(parsed["mkt.ticks.v1"])
     assert opts["maxOffsetsPerTrigger"] == "1000"
 
 

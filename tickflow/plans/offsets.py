@@ -9,6 +9,7 @@ from tickflow.operators.decode import drop_repeated
 from tickflow.operators.offsets import (
     consumer_lag,
     last_commits,
+    partition_ends,
     new_commits,
     resume_points,
     subscribed_topics,
@@ -83,17 +84,22 @@ def commit_group_offsets(
 def kafka_starting_offsets(
     spark: SparkSession, tables_dir: str, group_id: str, topics: str
 ) -> dict[str, dict[str, int]]:
-    """Kafka ``startingOffsets`` for a group from its commit log (-1 where it never committed).
+    """Kafka ``startingOffsets`` for a group: its last commit per partition, -1 (the end) elsewhere.
 
-    One entry per partition, so the result is bounded by the partition count.
+    Spark's Kafka source needs every partition once specific offsets are
+    given, so partitions known from the landed records without a commit get
+    -1. One entry per partition, so the result is bounded by the partition
+    count.
     """
     names = subscribed_topics(topics)
+    known = partition_ends(tables.tick_messages(spark, tables_dir).where(F.col("topic").isin(*names)))
     offsets = tables.group_offsets(spark, tables_dir).where(
         (F.col("group_id") == F.lit(group_id)) & F.col("topic").isin(*names)
     )
-    result: dict[str, dict[str, int]] = {}
-    for row in last_commits(offsets).collect():
-        result.setdefault(row["topic"], {})[str(row["partition"])] = int(row["committed_offset"])
-    for topic in names:
-        result.setdefault(topic, {})
+    commits = last_commits(offsets).drop("group_id")
+    starts = known.select("topic", "partition").join(commits, ["topic", "partition"], "full")
+    result: dict[str, dict[str, int]] = {topic: {} for topic in names}
+    for row in starts.collect():
+        offset = row["committed_offset"]
+        result[row["topic"]][str(row["partition"])] = -1 if offset is None else int(offset)
     return result
