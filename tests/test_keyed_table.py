@@ -86,3 +86,19 @@ def test_concurrent_first_price_writers_agree_with_one_writer(spark):
     alone = prices.store_first_prices(spark, tables)
     assert together.groupBy("row_key").count().where("count > 1").count() == 0
     assert together.exceptAll(alone).count() == 0 and alone.exceptAll(together).count() == 0
+
+
+@pytest.mark.parametrize("job", ["store_first_prices", "latest_price_upsert"])
+def test_batch_and_stream_writers_agree_and_rerun_adds_nothing(spark, tmp_path, job):
+    from conftest import data_dir
+    from tickflow.plans import prices
+
+    tables = data_dir("sf0.001")
+    run = getattr(prices, job)
+    path = os.path.join(str(tmp_path), "t")
+    batch = sorted(map(tuple, run(spark, tables, table_path=path).collect()))
+    cells = PriceTable(spark, path).cells().count()
+    again = sorted(map(tuple, run(spark, tables, table_path=path).collect()))
+    assert PriceTable(spark, path).cells().count() == cells
+    streamed = run(spark, tables, table_path=os.path.join(str(tmp_path), "s"), stream=True)
+    assert batch == again == sorted(map(tuple, streamed.collect()))

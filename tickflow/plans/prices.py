@@ -11,7 +11,8 @@ from tickflow.functions.text import float_text
 from tickflow.sinks.keyed_table import PriceTable
 from tickflow.sources import tables
 from tickflow.sources.storage import run_dir
-from tickflow.streaming.prices import start_price_writer
+from tickflow.operators.decode import bad_messages, good_ticks
+from tickflow.streaming.prices import first_prices, last_prices, start_price_writer
 
 
 def first_price_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,25 +56,56 @@ def _run_writer(
     )
 
 
+def _write_from_table(spark: SparkSession, tables_dir: str, table: PriceTable, job: str, latest: bool) -> None:
+    """One batch over the stored records, recorded under a fingerprint of the input files.
+
+    Landed files do not change once written, so the same input always maps
+    to the same (writer, batch) folder: a rerun, or a restart after a crash
+    part-way, rewrites that folder and adds nothing.
+    """
+    messages = tables.tick_messages(spark, tables_dir)
+    fingerprint = hashlib.sha1("\n".join(sorted(messages.inputFiles())).encode()).hexdigest()[:10]
+    writer = f"{job}-{fingerprint}"
+    bad_messages(messages).write.mode("overwrite").parquet(f"{table.path}/_quarantine/{writer}")
+    good = good_ticks(messages)
+    if latest:
+        table.upsert(last_prices(good), writer, 0)
+    else:
+        table.insert_if_absent(first_prices(good), writer, 0)
+
+
 def store_first_prices(
-    spark: SparkSession, tables_dir: str, table_path: str | None = None
+    spark: SparkSession, tables_dir: str, table_path: str | None = None, stream: bool = False
 ) -> DataFrame:
     """Write each symbol's first price into the keyed table only where it has no price yet.
 
-    Creates the table from ``price_cells`` if it is missing, streams the
-    topic records with a checkpoint and returns the whole table afterwards.
+    Creates the table from ``price_cells`` if it is missing and returns the
+    whole table afterwards. Bad messages go to the table's quarantine
+    folder. By default the stored records are processed as one recorded
+    batch; ``stream`` runs the checkpointed streaming writer instead, as on
+    a live feed.
     """
     table = _open_table(spark, tables_dir, table_path)
-    _run_writer(spark, tables_dir, table, "first-price-store", latest=False).awaitTermination()
+    if stream:
+        _run_writer(spark, tables_dir, table, "first-price-store", latest=False).awaitTermination()
+    else:
+        _write_from_table(spark, tables_dir, table, "first-price-store", latest=False)
     return table.view()
 
 
 def latest_price_upsert(
-    spark: SparkSession, tables_dir: str, table_path: str | None = None
+    spark: SparkSession, tables_dir: str, table_path: str | None = None, stream: bool = False
 ) -> DataFrame:
-    """Merge the feed into the keyed table so each traded symbol holds its latest price."""
+    """Merge the feed into the keyed table so each traded symbol holds its latest price.
+
+    Like ``store_first_prices``: one recorded batch over the stored records
+    by default, the checkpointed streaming writer with ``stream``.
+    """
     table = _open_table(spark, tables_dir, table_path)
-    _run_writer(spark, tables_dir, table, "latest-price-upsert", latest=True).awaitTermination()
+    if stream:
+        _run_writer(spark, tables_dir, table, "latest-price-upsert", latest=True).awaitTermination()
+    else:
+        _write_from_table(spark, tables_dir, table, "latest-price-upsert", latest=True)
     return table.view()
 
 
