@@ -67,11 +67,15 @@ def bad_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
 
 
 def message_quality(messages: DataFrame) -> DataFrame:
-    """One row per message: topic, partition, offset, arrival_ts, value and ``good``."""
-    unique = drop_repeated(messages.select(*MESSAGE_KEY, "arrival_ts", "value"))
-    return with_decoded(unique).select(
-        *MESSAGE_KEY, "arrival_ts", "value", F.col("reason").isNull().alias("good")
-    )
+    """One row per message: topic, partition, offset, arrival_ts and ``good``.
+
+    Messages are judged before copies are removed, so the shuffle carries
+    a flag instead of the message text.
+    """
+    decoded = with_decoded(messages.select(*MESSAGE_KEY, "arrival_ts", "value"))
+    return decoded.select(
+        *MESSAGE_KEY, "arrival_ts", F.col("reason").isNull().alias("good")
+    ).distinct()
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:
