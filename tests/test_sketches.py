@@ -59,3 +59,16 @@ def test_heavy_symbols_match_brute_force(spark):
     assert must <= set(got) <= may
     for symbol, share in got.items():
         assert abs(share - shares[symbol]) <= 0.05 * shares[symbol]
+
+
+def test_record_hash_tells_null_positions_apart(spark):
+    from tickflow.plans.sketches import record_hash
+
+    # Made-up records that differ only in which field is null.
+    rows = [("APPL", None, "USD", "NASDAQ", 1.0, 1, None), (None, "APPL", "USD", "NASDAQ", 1.0, 1, None)]
+    df = spark.createDataFrame(
+        rows,
+        "symbol string, name string, currency string, stockExchange string, price float, volume bigint, "
+        "last_trade_time timestamp",
+    )
+    assert df.select(record_hash().alias("h")).distinct().count() == 2

@@ -12,8 +12,17 @@ from tickflow.sources.storage import cut_lineage
 
 
 def record_hash() -> F.Column:
-    """A 64-bit hash of the seven tick fields; nulls hash alike, so a null matches a null."""
-    return F.xxhash64(*[F.col(c) for c in TICK_FIELDS])
+    """A 64-bit hash of the seven tick fields, where a null matches a null.
+
+    ``xxhash64`` skips null arguments, so a bit mask of which fields are
+    null is hashed first; records with nulls in different fields then hash
+    apart.
+    """
+    mask = sum(
+        (F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(TICK_FIELDS)),
+        F.lit(0),
+    )
+    return F.xxhash64(mask, *[F.col(c) for c in TICK_FIELDS])
 
 
 def approx_distinct_records_by_window(
