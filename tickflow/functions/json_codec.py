@@ -50,29 +50,41 @@ def field_kinds(parsed: Column) -> dict[str, Column]:
     return {name: field_kind(parsed, name) for name in TICK_FIELDS}
 
 
-def decode_tick(
-    parsed: Column, value: Column, kinds: dict[str, Column]
-) -> tuple[dict[str, Column], Column]:
-    """Typed tick fields and a rejection reason for a parsed message.
-
-    ``parsed`` is ``parse_json(value)`` and ``kinds`` is ``field_kinds(parsed)``,
-    both computed once by the caller. The reason is null exactly when the
-    message is a good tick: one JSON object with the seven fields (exact
-    names, any order, extra fields ignored), the four string fields JSON
-    strings, price a JSON number, volume a JSON integer within 64 bits and
-    last_trade_time a real UTC date-time in wire format.
+def tick_values(parsed: Column) -> dict[str, Column]:
+    """Typed values of the seven fields of a parsed message, plus ``time_text``.
+
+    Values are null where a field is absent or cannot be read as its type;
+    whether the message is good is decided by ``rejection_reason``.
     """
-    time_text = F.variant_get(parsed, "$.last_trade_time", "string")
-    fields: dict[str, Column] = {
+    values: dict[str, Column] = {
         name: F.variant_get(parsed, f"$.{name}", "string") for name in STRING_FIELDS
     }
-    fields["price"] = F.try_variant_get(parsed, "$.price", "float")
-    fields["volume"] = F.try_variant_get(parsed, "$.volume", "bigint")
-    fields["last_trade_time"] = parse_wire_time(time_text)
+    values["price"] = F.try_variant_get(parsed, "$.price", "float")
+    values["volume"] = F.try_variant_get(parsed, "$.volume", "bigint")
+    values["time_text"] = F.variant_get(parsed, "$.last_trade_time", "string")
+    return values
+
 
+def rejection_reason(
+    value: Column,
+    parsed_ok: Column,
+    kinds: dict[str, Column],
+    price: Column,
+    time_text: Column,
+    last_trade_time: Column,
+) -> Column:
+    """Why a message is not a good tick; null exactly when it is one.
+
+    A good tick is one JSON object with the seven fields (exact names, any
+    order, extra fields ignored): the four string fields JSON strings, price
+    a JSON number, volume a JSON integer within 64 bits and last_trade_time
+    a real UTC date-time in wire format. Every argument should be a column
+    already computed by the caller: expressions inside the branches of a
+    ``CASE`` are not shared with the rest of the row's projection.
+    """
     reason = F.when(value.isNull(), F.lit("null value"))
     reason = reason.when(value == F.lit(""), F.lit("empty value"))
-    reason = reason.when(parsed.isNull(), F.lit("not one complete JSON value"))
+    reason = reason.when(~parsed_ok, F.lit("not one complete JSON value"))
     no_field = None
     for name in TICK_FIELDS:
         cond = kinds[name].isNull()
@@ -86,14 +98,14 @@ def decode_tick(
     is_number = kinds["price"].isin(*_NUMBER_KINDS) | kinds["price"].startswith("DECIMAL(")
     reason = reason.when(~is_number, F.lit("price is not a JSON number"))
     reason = reason.when(kinds["volume"] != F.lit("BIGINT"), F.lit("volume is not a 64-bit JSON integer"))
-    reason = reason.when(fields["price"].isNull(), F.lit("price out of float range"))
+    reason = reason.when(price.isNull(), F.lit("price out of float range"))
     reason = reason.when(
         ~time_text.rlike(_WIRE_TIME_PATTERN), F.lit("last_trade_time not in yyyy-MM-dd HH:mm:ss form")
     )
     reason = reason.when(
-        fields["last_trade_time"].isNull(), F.lit("last_trade_time is not a real date and time")
+        last_trade_time.isNull(), F.lit("last_trade_time is not a real date and time")
     )
-    return fields, reason
+    return reason
 
 
 def encode_tick(

@@ -12,7 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.json_codec import decode_tick, field_kinds, parse_json
+from tickflow.functions.json_codec import (
+    field_kinds,
+    parse_json,
+    parse_wire_time,
+    rejection_reason,
+    tick_values,
+)
 from tickflow.schema import DECODED_COLUMNS, MESSAGE_KEY, TICK_FIELDS
 
 _PARSED = "_parsed"
@@ -26,22 +32,34 @@ def drop_repeated(messages: DataFrame) -> DataFrame:
 def with_decoded(messages: DataFrame) -> DataFrame:
     """Add the seven typed tick fields and ``reason`` (null for a good tick) to raw records.
 
-    The text is parsed once, in its own projection, and the field types are
-    read once in the next. The typed row is then emitted through a one-row
-    ``inline`` generator: a later filter on ``reason`` cannot be pushed below
-    a generator, so it never re-parses the message inside the filter.
+    The text is parsed once, in its own projection. The next projection
+    reads every field's JSON type and typed value once, and the one after
+    parses the time, so the rejection reason only compares columns. The
+    typed row is then emitted through a one-row ``inline`` generator: a
+    later filter on ``reason`` cannot be pushed below a generator, so it
+    never re-parses the message inside the filter.
     """
     staged = messages.withColumn(_PARSED, parse_json(F.col("value")))
-    kinds = field_kinds(F.col(_PARSED))
-    kind_cols = {name: f"_kind_{name}" for name in kinds}
+    kinds = {f"_kind_{name}": kind for name, kind in field_kinds(F.col(_PARSED)).items()}
+    values = {f"_val_{name}": v for name, v in tick_values(F.col(_PARSED)).items()}
     typed = staged.select(
-        *staged.columns, *[kinds[name].alias(kind_cols[name]) for name in kinds]
+        *messages.columns,
+        F.col(_PARSED).isNotNull().alias("_parsed_ok"),
+        *[c.alias(n) for n, c in kinds.items()],
+        *[c.alias(n) for n, c in values.items()],
+    ).withColumn("_val_last_trade_time", parse_wire_time(F.col("_val_time_text")))
+    reason = rejection_reason(
+        F.col("value"),
+        F.col("_parsed_ok"),
+        {name: F.col(f"_kind_{name}") for name in TICK_FIELDS},
+        F.col("_val_price"),
+        F.col("_val_time_text"),
+        F.col("_val_last_trade_time"),
     )
-    fields, reason = decode_tick(
-        F.col(_PARSED), F.col("value"), {name: F.col(c) for name, c in kind_cols.items()}
+    keep = [c for c in messages.columns if c not in TICK_FIELDS]
+    record = F.struct(
+        *[F.col(f"_val_{name}").alias(name) for name in TICK_FIELDS], reason.alias("reason")
     )
-    keep = [c for c in messages.columns if c not in fields]
-    record = F.struct(*[fields[name].alias(name) for name in TICK_FIELDS], reason.alias("reason"))
     return typed.select(*keep, F.inline(F.array(record)))
 
 
