@@ -2,6 +2,8 @@
 
     python -m tickflow.cli JOB TABLES_DIR OUTPUT [--checkpoint-dir DIR] [--show N]
 
+OUTPUT must not exist yet.
+
 JOB is a job name such as ``join_recent_ticks_to_symbol_volume``; the job's
 module is found among ``tickflow.plans``.
 """
@@ -50,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
         builder = builder.config("spark.checkpoint.dir", args.checkpoint_dir)
     spark = builder.getOrCreate()
     result = find_job(args.job)(spark, args.tables_dir)
-    result.write.mode("overwrite").parquet(args.output)
+    result.write.mode("errorifexists").parquet(args.output)
     if args.show:
         spark.read.parquet(args.output).show(args.show, truncate=False)
 

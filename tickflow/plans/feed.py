@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tickflow.operators.decode import (
 )
 from tickflow.schema import DECODED_COLUMNS, MESSAGE_KEY
 from tickflow.sources import tables
-from tickflow.sources.storage import run_dir
+from tickflow.sources.storage import has_rows, run_dir
 
 
 def decode_tick_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,11 +119,12 @@ def quarantine_bad_messages(
     """Set aside every message that is not a good tick, with its position and a reason.
 
     The rows are written as a Parquet quarantine table (under ``output_dir``,
-    by default a fresh folder in the shared checkpoint folder) and read back.
+    which must not exist yet; by default a fresh folder in the shared
+    checkpoint folder) and read back.
     """
     bad = bad_messages(tables.tick_messages(spark, tables_dir))
     output_dir = output_dir or run_dir(spark, "quarantine")
-    bad.write.mode("overwrite").parquet(output_dir)
+    bad.write.mode("errorifexists").parquet(output_dir)
     return spark.read.parquet(output_dir)
 
 
@@ -130,12 +133,13 @@ def drop_repeated_messages(
 ) -> DataFrame:
     """Raw records with landing copies removed: one row per (topic, partition, offset).
 
-    The result is written as a Parquet table (under ``output_dir``, by default
-    a fresh folder in the shared checkpoint folder) and read back.
+    The result is written as a Parquet table (under ``output_dir``, which
+    must not exist yet; by default a fresh folder in the shared checkpoint
+    folder) and read back.
     """
     unique = drop_repeated(tables.tick_messages(spark, tables_dir))
     output_dir = output_dir or run_dir(spark, "unique-messages")
-    unique.write.mode("overwrite").parquet(output_dir)
+    unique.write.mode("errorifexists").parquet(output_dir)
     return spark.read.parquet(output_dir)
 
 
@@ -159,12 +163,17 @@ def land_typed_ticks(
     message position): landing copies of a message meet in one task, where
     they are removed, and every hour is written as about ``files_per_hour``
     files by as many tasks, so no hour is squeezed through a single task.
-    Both tables are written with dynamic partition overwrite: a rerun or a
-    restart after a failure replaces the partitions it produces instead of
-    appending to them, so no row is landed twice. Returns the landed table.
+
+    Each landing is recorded under a last partition level ``landing``, a
+    fingerprint of the input files (landed files do not change once
+    written). A rerun on the same input finds its landing written and adds
+    nothing; a restart after a failure writes only what never committed. No
+    file is removed. Returns the landed table without the ``landing`` level.
     """
     output_dir = output_dir or run_dir(spark, "landed-ticks")
-    messages = tables.tick_messages(spark, tables_dir).select(*MESSAGE_KEY, "arrival_ts", "value")
+    source = tables.tick_messages(spark, tables_dir)
+    landing = hashlib.sha1("\n".join(sorted(source.inputFiles())).encode()).hexdigest()[:12]
+    messages = source.select(*MESSAGE_KEY, "arrival_ts", "value")
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in MESSAGE_KEY]), F.lit(files_per_hour))
     decoded = with_arrival_partitions(with_decoded(messages)).withColumn("_salt", salt)
     spread = decoded.repartition("arrival_date", "arrival_hour", "_salt")
@@ -175,18 +184,28 @@ def land_typed_ticks(
         *MESSAGE_KEY, "arrival_ts", "value", "reason", "arrival_date", "arrival_hour", "_salt"
     ).distinct()
     for rows, name in ((good, "ticks"), (bad, "quarantine")):
+        target = f"{output_dir}/{name}"
+        if _landed(spark, target, landing):
+            continue
         (
             rows.drop("_salt")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("arrival_date", "arrival_hour")
-            .parquet(f"{output_dir}/{name}")
+            .withColumn("landing", F.lit(landing))
+            .write.mode("append")
+            .partitionBy("arrival_date", "arrival_hour", "landing")
+            .parquet(target)
         )
     return spark.read.parquet(f"{output_dir}/ticks").select(
         *DECODED_COLUMNS, "arrival_date", "arrival_hour"
     )
 
 
+def _landed(spark: SparkSession, target: str, landing: str) -> bool:
+    """Whether a landing with this fingerprint already committed rows under ``target``."""
+    if not has_rows(spark, target):
+        return False
+    return not spark.read.parquet(target).where(F.col("landing") == F.lit(landing)).isEmpty()
+
+
 def late_message_share_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: messages, how many arrived behind the partition's high-water mark,
     their share and the worst lateness, to choose watermark delays."""

@@ -56,15 +56,16 @@ def commit_group_offsets(
 ) -> DataFrame:
     """Process a resumed read, then record the group's new commits in its offset log.
 
-    The batch's output is written first; only then are the commits (one
-    past the last offset read per partition, else the previous commit)
-    appended to the log under ``workdir``, so a crash in between re-reads
-    the batch instead of skipping it.
+    The batch's output is written first (under ``workdir``, which must be a
+    fresh folder); only then are the commits (one past the last offset read
+    per partition, else the previous commit) appended to the log under
+    ``workdir``, so a crash in between re-reads the batch instead of
+    skipping it.
     """
     workdir = workdir or run_dir(spark, f"commit-{group_id}")
     names = subscribed_topics(topics)
     batch = resume_from_committed_offsets(spark, tables_dir, group_id, topics)
-    batch.write.mode("overwrite").parquet(f"{workdir}/batch")
+    batch.write.mode("errorifexists").parquet(f"{workdir}/batch")
     written = spark.read.parquet(f"{workdir}/batch")
     commits = new_commits(written, tables.group_offsets(spark, tables_dir), group_id, names)
     log = commits.select(

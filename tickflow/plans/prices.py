@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.text import float_text
 from tickflow.sinks.keyed_table import PriceTable
 from tickflow.sources import tables
-from tickflow.sources.storage import run_dir
+from tickflow.sources.storage import has_rows, run_dir
 from tickflow.operators.decode import bad_messages, good_ticks
 from tickflow.streaming.prices import first_prices, last_prices, start_price_writer
 
@@ -60,13 +60,15 @@ def _write_from_table(spark: SparkSession, tables_dir: str, table: PriceTable, j
     """One batch over the stored records, recorded under a fingerprint of the input files.
 
     Landed files do not change once written, so the same input always maps
-    to the same (writer, batch) folder: a rerun, or a restart after a crash
-    part-way, rewrites that folder and adds nothing.
+    to the same (writer, batch) folder: a rerun finds it written and adds
+    nothing, and a restart after a crash part-way writes what is missing.
     """
     messages = tables.tick_messages(spark, tables_dir)
     fingerprint = hashlib.sha1("\n".join(sorted(messages.inputFiles())).encode()).hexdigest()[:10]
     writer = f"{job}-{fingerprint}"
-    bad_messages(messages).write.mode("overwrite").parquet(f"{table.path}/_quarantine/{writer}")
+    quarantine = f"{table.path}/_quarantine/{writer}"
+    if not has_rows(spark, quarantine):
+        bad_messages(messages).write.mode("append").parquet(quarantine)
     good = good_ticks(messages)
     if latest:
         table.upsert(last_prices(good), writer, 0)

@@ -6,11 +6,11 @@ write appends cells, and reading resolves each key's cells in order.
 * ``put`` sets the cell (a null price removes it).
 * ``put_if_absent`` sets the cell only if it is absent at that point.
 
-Cells are ordered by (cell_ts, writer, batch). Writes go to
-``cells/writer=<w>/batch=<b>`` in overwrite mode, so replaying a batch
-rewrites the same folder instead of adding to it, and independent writers
-never touch each other's files. Concurrent first-wins writers may both
-append a cell for the same key; the read resolves them to one price.
+Cells are ordered by (cell_ts, writer, batch). Writes append to
+``cells/writer=<w>/batch=<b>`` only while that folder has no cells yet, so
+replaying a batch adds nothing and no file is ever removed; independent
+writers never touch each other's files. Concurrent first-wins writers may
+both append a cell for the same key; the read resolves them to one price.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tickflow.sources.storage import has_rows
+
 CELL_SCHEMA = "row_key string, price string, cell_ts timestamp, op string"
 PUT = "put"
 PUT_IF_ABSENT = "put_if_absent"
@@ -50,32 +52,27 @@ class PriceTable:
         self._write(initial.withColumn("op", F.lit(PUT)), "initial", 0)
 
     def _write(self, cells: DataFrame, writer: str, batch: int) -> None:
-        cells.select("row_key", "price", "cell_ts", "op").write.mode("overwrite").parquet(
-            f"{self.cells_path}/writer={writer}/batch={batch}"
-        )
+        path = f"{self.cells_path}/writer={writer}/batch={batch}"
+        if not has_rows(self.spark, path):
+            cells.select("row_key", "price", "cell_ts", "op").write.mode("append").parquet(path)
 
-    def cells(self, exclude: tuple[str, int] | None = None) -> DataFrame:
-        df = self.spark.read.parquet(self.cells_path)
-        if exclude is not None:
-            writer, batch = exclude
-            df = df.where(~((F.col("writer") == F.lit(writer)) & (F.col("batch") == F.lit(batch))))
-        return df
+    def cells(self) -> DataFrame:
+        return self.spark.read.parquet(self.cells_path)
 
     # -- reading -----------------------------------------------------------
 
-    def view(self, exclude: tuple[str, int] | None = None) -> DataFrame:
+    def view(self) -> DataFrame:
         """One row per row key with its current price (null when the cell is absent)."""
-        return resolve_cells(self.cells(exclude))
+        return resolve_cells(self.cells())
 
     # -- writing -----------------------------------------------------------
 
     def insert_if_absent(self, candidates: DataFrame, writer: str, batch: int) -> None:
         """Insert (row_key, price, cell_ts) where the key has no price, one cell per key.
 
-        Keys that already hold a price are skipped before writing; the check
-        ignores this writer's own earlier attempt at the same batch.
+        Keys that already hold a price are skipped before writing.
         """
-        present = self.view(exclude=(writer, batch)).where(F.col("price").isNotNull())
+        present = self.view().where(F.col("price").isNotNull())
         fresh = candidates.join(present.select("row_key"), "row_key", "left_anti")
         self._write(fresh.withColumn("op", F.lit(PUT_IF_ABSENT)), writer, batch)
 

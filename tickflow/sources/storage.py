@@ -51,3 +51,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def has_rows(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a readable Parquet dataset with at least one row.
+
+    Files appear only when a write commits, so a batch written by an earlier
+    attempt is either complete here or absent.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        return not spark.read.parquet(path).isEmpty()
+    except AnalysisException:
+        return False

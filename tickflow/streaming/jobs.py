@@ -3,9 +3,9 @@
 Every ``start_*`` function takes a streaming DataFrame of topic records
 (from ``kafka_message_stream`` or ``folder_message_stream``), starts one
 query that keeps its state and read positions in ``checkpoint``, and writes
-each micro-batch idempotently under ``<out>/batch_id=<n>``: a batch replayed
-after a crash overwrites its own folder. The matching ``read_*`` function
-turns the written batches into the job's current result.
+each micro-batch once under ``<out>/batch_id=<n>``: a batch replayed after
+a crash finds its rows written and adds nothing. The matching ``read_*``
+function turns the written batches into the job's current result.
 """
 
 from __future__ import annotations

@@ -1,9 +1,10 @@
-"""Restartable stream-to-sink jobs that write each micro-batch idempotently.
+"""Restartable stream-to-sink jobs that write each micro-batch once.
 
-Each batch is written under ``batch_id=<n>`` in overwrite mode from
-``foreachBatch``: if the job stops after writing a batch but before the
-checkpoint commits it, the restarted job replays the same batch id and
-overwrites the same folder, so nothing is lost and nothing is doubled.
+Each batch is written under ``batch_id=<n>`` from ``foreachBatch``. If the
+job stops after writing a batch but before the checkpoint commits it, the
+restarted job replays the same batch id, finds that batch's rows already
+written and skips it, so nothing is lost, nothing is doubled, and no file
+is ever removed.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from tickflow.functions.text import quote_text
 from tickflow.operators.decode import with_decoded
 from tickflow.schema import MESSAGE_KEY
 from tickflow.sinks.messages import KafkaTopic, publish
+from tickflow.sources.storage import has_rows
 
 
 def dedupe_copies(messages: DataFrame, max_copy_delay: str | None) -> DataFrame:
@@ -36,8 +38,10 @@ def dedupe_copies(messages: DataFrame, max_copy_delay: str | None) -> DataFrame:
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch to ``folder/batch_id=<n>``, replacing a partial earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    """Write one micro-batch to ``folder/batch_id=<n>`` unless an earlier attempt already did."""
+    path = f"{folder}/batch_id={batch_id}"
+    if not has_rows(df.sparkSession, path):
+        df.write.mode("append").parquet(path)
 
 
 def relay_batches(
