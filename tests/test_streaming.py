@@ -140,3 +140,11 @@ def test_relay_job_publishes_one_quote_per_good_tick(spark):
     relayed = codec.relay_quotes_to_topic(spark, tables)
     expected = decoded_ticks(spark, tables).select(quote_text(F.col("symbol"), F.col("price")).alias("value"))
     assert same(relayed, expected)
+
+
+def test_relay_batch_and_stream_agree_and_rerun_adds_nothing(spark, tmp_path):
+    tables, work = data_dir("sf0.001"), str(tmp_path)
+    first = sorted(r.value for r in codec.relay_quotes_to_topic(spark, tables, workdir=os.path.join(work, "a")).collect())
+    again = sorted(r.value for r in codec.relay_quotes_to_topic(spark, tables, workdir=os.path.join(work, "a")).collect())
+    streamed = codec.relay_quotes_to_topic(spark, tables, workdir=os.path.join(work, "s"), stream=True)
+    assert first == again == sorted(r.value for r in streamed.collect())

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from tickflow.operators.decode import (
 )
 from tickflow.schema import DECODED_COLUMNS, MESSAGE_KEY
 from tickflow.sources import tables
-from tickflow.sources.storage import has_rows, run_dir
+from tickflow.sources.storage import has_rows, input_fingerprint, run_dir
 
 
 def decode_tick_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,7 +170,7 @@ def land_typed_ticks(
     """
     output_dir = output_dir or run_dir(spark, "landed-ticks")
     source = tables.tick_messages(spark, tables_dir)
-    landing = hashlib.sha1("\n".join(sorted(source.inputFiles())).encode()).hexdigest()[:12]
+    landing = input_fingerprint(source)
     messages = source.select(*MESSAGE_KEY, "arrival_ts", "value")
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in MESSAGE_KEY]), F.lit(files_per_hour))
     decoded = with_arrival_partitions(with_decoded(messages)).withColumn("_salt", salt)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.text import float_text
 from tickflow.sinks.keyed_table import PriceTable
 from tickflow.sources import tables
-from tickflow.sources.storage import has_rows, run_dir
+from tickflow.sources.storage import has_rows, input_fingerprint, run_dir
 from tickflow.operators.decode import bad_messages, good_ticks
 from tickflow.streaming.prices import first_prices, last_prices, start_price_writer
 
@@ -64,8 +64,7 @@ def _write_from_table(spark: SparkSession, tables_dir: str, table: PriceTable, j
     nothing, and a restart after a crash part-way writes what is missing.
     """
     messages = tables.tick_messages(spark, tables_dir)
-    fingerprint = hashlib.sha1("\n".join(sorted(messages.inputFiles())).encode()).hexdigest()[:10]
-    writer = f"{job}-{fingerprint}"
+    writer = f"{job}-{input_fingerprint(messages)}"
     quarantine = f"{table.path}/_quarantine/{writer}"
     if not has_rows(spark, quarantine):
         bad_messages(messages).write.mode("append").parquet(quarantine)

@@ -65,3 +65,14 @@ def has_rows(spark: SparkSession, path: str) -> bool:
         return not spark.read.parquet(path).isEmpty()
     except AnalysisException:
         return False
+
+
+def input_fingerprint(df: DataFrame) -> str:
+    """A short fingerprint of the files a DataFrame reads.
+
+    Landed files do not change once written, so the same input always has
+    the same fingerprint; jobs use it to record that an input was processed.
+    """
+    import hashlib
+
+    return hashlib.sha1("\n".join(sorted(df.inputFiles())).encode()).hexdigest()[:12]

@@ -37,13 +37,17 @@ def dedupe_copies(messages: DataFrame, max_copy_delay: str | None) -> DataFrame:
     )
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch to ``folder/batch_id=<n>`` unless an earlier attempt already did."""
-    path = f"{folder}/batch_id={batch_id}"
+def write_once(df: DataFrame, path: str) -> None:
+    """Append ``df`` to ``path`` unless an earlier attempt already committed rows there."""
     if not has_rows(df.sparkSession, path):
         df.write.mode("append").parquet(path)
 
 
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write one micro-batch to ``folder/batch_id=<n>`` unless an earlier attempt already did."""
+    write_once(df, f"{folder}/batch_id={batch_id}")
+
+
 def relay_batches(
     target: str | KafkaTopic, quarantine: str
 ) -> Callable[[DataFrame, int], None]:
