@@ -148,3 +148,22 @@ def test_relay_batch_and_stream_agree_and_rerun_adds_nothing(spark, tmp_path):
     again = sorted(r.value for r in codec.relay_quotes_to_topic(spark, tables, workdir=os.path.join(work, "a")).collect())
     streamed = codec.relay_quotes_to_topic(spark, tables, workdir=os.path.join(work, "s"), stream=True)
     assert first == again == sorted(r.value for r in streamed.collect())
+
+
+def test_running_message_count_stream_counts_every_record(spark, tmp_path):
+    tables, work = data_dir("sf0.001"), str(tmp_path)
+    feed = Feed(spark, tables, os.path.join(work, "topic"))
+    out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+    feed.append(0, 2)
+    jobs.start_running_message_count(feed.stream(), out, ck, available_now=True).awaitTermination()
+    feed.append(2)
+    jobs.start_running_message_count(feed.stream(), out, ck, available_now=True).awaitTermination()
+    raw = spark.read.parquet(os.path.join(tables, "tick_messages.parquet")).count()
+    assert jobs.read_running_message_count(spark, out).first().message_count == raw
+
+
+def test_named_projections(spark):
+    from tickflow.operators.projections import project_ticks
+
+    ticks = spark.read.parquet(os.path.join(data_dir("sf0.001"), "tick_files.parquet"))
+    assert project_ticks(ticks, "symbol_price", keep=("arrival_ts",)).columns == ["arrival_ts", "symbol", "price"]

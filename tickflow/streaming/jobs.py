@@ -153,6 +153,23 @@ def read_running_volume(spark: SparkSession, out: str) -> DataFrame:
     return latest_batch(spark, out).select("name", "total_volume")
 
 
+def start_running_message_count(messages: DataFrame, out: str, checkpoint: str, **trigger):
+    """Raw messages received since the stream started, bad ones included, written after every batch.
+
+    Nothing is decoded, and every record counts, so pass a stream without
+    landing copies (or remove them first with ``dedupe_copies``). Each batch
+    writes the running count (complete mode); the last batch holds the
+    current count.
+    """
+    counts = running_message_count_stream(messages)
+    return start_query(counts, batch_writer(out), checkpoint, "complete", **trigger)
+
+
+def read_running_message_count(spark: SparkSession, out: str) -> DataFrame:
+    """The count written by the last batch: message_count."""
+    return latest_batch(spark, out).select("message_count")
+
+
 def start_window_volume(
     messages: DataFrame, out: str, checkpoint: str, max_lateness: str = "1 hour", **trigger
 ):
