@@ -263,3 +263,30 @@ def join_recent_ticks_to_symbol_volume(
     return top_k_per_group(joined, ["window_end"], order, k).select(
         "window_end", "rank", "symbol", "name", "volume_30s", "topic", "partition", "offset"
     )
+
+
+def quote_spread_by_symbol_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and minute of arrival: high, low, VWAP and the high-low spread relative to VWAP.
+
+    A wide spread within one minute flags erratic or mistyped quotes. Ticks
+    with a null symbol, price or volume are left out; prices are their exact
+    32-bit float values.
+    """
+    ticks = landed_ticks(spark, tables_dir).where(
+        F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("volume").isNotNull()
+    )
+    bars = ticks.groupBy("symbol", minute_start(F.col("arrival_ts")).alias("minute_start")).agg(
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.sum("volume").cast("long").alias("volume"),
+        F.sum(F.col("price").cast("double") * F.col("volume").cast("double")).alias("_notional"),
+    )
+    vwap = F.col("_notional") / F.col("volume").cast("double")
+    return bars.select(
+        "symbol",
+        "minute_start",
+        "high",
+        "low",
+        vwap.alias("vwap"),
+        ((F.col("high").cast("double") - F.col("low").cast("double")) / vwap).alias("spread_ratio"),
+    )
