@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -48,8 +49,9 @@ def same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_running_volume_survives_restart(spark, tmp_path):
-    tables, work = data_dir("sf0.01"), str(tmp_path)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_running_volume_survives_restart(spark, tmp_path, scale):
+    tables, work = data_dir(scale), str(tmp_path)
     feed = Feed(spark, tables, os.path.join(work, "topic"))
     out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
     feed.append(0, 2)
