@@ -169,3 +169,21 @@ def test_named_projections(spark):
 
     ticks = spark.read.parquet(os.path.join(data_dir("sf0.001"), "tick_files.parquet"))
     assert project_ticks(ticks, "symbol_price", keep=("arrival_ts",)).columns == ["arrival_ts", "symbol", "price"]
+
+
+def test_jobs_without_copy_state_on_copy_free_input(spark, tmp_path):
+    """On a source without copies (like Kafka), skipping copy state changes nothing."""
+    from handmade import write_tables
+
+    tables = write_tables(spark, os.path.join(str(tmp_path), "tables"))
+    results = []
+    for copies in (True, False):
+        work = os.path.join(str(tmp_path), f"run-{copies}")
+        feed = Feed(spark, tables, os.path.join(work, "topic"), slices=2)
+        feed.append(0)
+        out = os.path.join(work, "out")
+        jobs.start_watermarked_count(
+            feed.stream(), out, os.path.join(work, "ck"), lateness="5 seconds", copies=copies, available_now=True
+        ).awaitTermination()
+        results.append(sorted(map(tuple, jobs.read_window_counts(spark, out).collect())))
+    assert results[0] == results[1] and results[0]

@@ -138,13 +138,25 @@ def _window_counts(batch: DataFrame) -> DataFrame:
 # -- jobs ----------------------------------------------------------------------
 
 
-def start_running_volume(messages: DataFrame, out: str, checkpoint: str, **trigger):
+def _ticks(messages: DataFrame, copies: bool, delay: str) -> DataFrame:
+    """Decoded ticks; with ``copies`` landing copies are removed within ``delay``,
+    otherwise (a Kafka source) no de-duplication state is kept and ``delay``
+    only bounds lateness."""
+    if copies:
+        return decoded_stream(messages, delay)
+    return decoded_stream(messages, None, watermark=delay)
+
+
+def start_running_volume(
+    messages: DataFrame, out: str, checkpoint: str, copies: bool = True, **trigger
+):
     """Running volume per name; every batch writes all totals (complete mode).
 
     Totals survive a stop: a new query on the same checkpoint resumes with
-    the saved totals and read positions.
+    the saved totals and read positions. ``copies`` removes landing copies
+    (folder sources); pass False for Kafka.
     """
-    totals = running_totals_stream(decoded_stream(messages))
+    totals = running_totals_stream(_ticks(messages, copies, "1 hour"))
     return start_query(totals, batch_writer(out), checkpoint, "complete", **trigger)
 
 
@@ -171,10 +183,15 @@ def read_running_message_count(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_window_volume(
-    messages: DataFrame, out: str, checkpoint: str, max_lateness: str = "1 hour", **trigger
+    messages: DataFrame,
+    out: str,
+    checkpoint: str,
+    max_lateness: str = "1 hour",
+    copies: bool = True,
+    **trigger,
 ):
     """Each symbol's thirty-second sliding volume, re-emitting windows that late messages change."""
-    sums = sliding_volume_stream(decoded_stream(messages, max_lateness))
+    sums = sliding_volume_stream(_ticks(messages, copies, max_lateness))
     return start_query(sums, batch_writer(out, _window_sums), checkpoint, "update", **trigger)
 
 
@@ -189,6 +206,7 @@ def start_watermarked_count(
     checkpoint: str,
     name: str = "Apple",
     lateness: str = "30 seconds",
+    copies: bool = True,
     **trigger,
 ):
     """``name`` ticks per five-second sliding window, each window emitted once when it closes.
@@ -196,7 +214,7 @@ def start_watermarked_count(
     Ticks later than ``lateness`` behind the newest arrival are dropped;
     windows newer than the current watermark stay open.
     """
-    ticks = decoded_stream(messages, lateness).withColumn("is_match", F.col("name") == F.lit(name))
+    ticks = _ticks(messages, copies, lateness).withColumn("is_match", F.col("name") == F.lit(name))
     counts = windowed_name_count_stream(ticks)
     return start_query(counts, batch_writer(out, _window_counts), checkpoint, "append", **trigger)
 
@@ -208,6 +226,7 @@ def start_heartbeat_count(
     checkpoint: str,
     name: str = "Apple",
     lateness: str = "30 seconds",
+    copies: bool = True,
     **trigger,
 ):
     """A count for every one-second slide of the ``name`` window, zero when no tick arrived.
@@ -216,7 +235,7 @@ def start_heartbeat_count(
     live feed, ``live_heartbeat``): unioned with the ticks, it puts a row in
     every window, so idle windows are emitted with a zero count.
     """
-    ticks = decoded_stream(messages, lateness).select(
+    ticks = _ticks(messages, copies, lateness).select(
         "arrival_ts", (F.col("name") == F.lit(name)).alias("is_match")
     )
     pulses = heartbeat.withWatermark("arrival_ts", lateness).select(
@@ -237,6 +256,7 @@ def start_window_join(
     checkpoint: str,
     k: int = 10,
     lateness: str = "1 minute",
+    copies: bool = True,
     **trigger,
 ):
     """Each tick of the last five seconds joined to its symbol's thirty-second volume, ranked per batch.
@@ -249,7 +269,7 @@ def start_window_join(
     ticks from its state, and the join runs in append mode. Each batch's
     pairs are ranked per window end and the top ``k`` written out.
     """
-    ticks = decoded_stream(messages, lateness)
+    ticks = _ticks(messages, copies, lateness)
     sums = (
         ticks.groupBy(F.window("arrival_ts", "30 seconds", "1 second").alias("window"), "symbol")
         .agg(F.sum("volume").cast("long").alias("volume_30s"))
