@@ -121,8 +121,10 @@ def top_totals_per_second(
     blocked = panes.withColumn("_b", F.floor(F.col("_sec") / F.lit(block)).cast("long"))
 
     # Running total of each name at the end of each of its active blocks.
+    # One row per name and active block; it feeds three branches, so it is
+    # materialised once.
     per_name = Window.partitionBy("name").orderBy("_b")
-    block_totals = (
+    block_totals = cut_lineage(
         blocked.groupBy("name", "_b")
         .agg(F.sum("_v").alias("_bv"))
         .withColumn("_cum_end", F.sum("_bv").over(per_name.rowsBetween(Window.unboundedPreceding, 0)))
