@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
+import os
+import subprocess
 import sys
 
 import tickflow
 
+CHECK = """
+import importlib, pkgutil, sys
+import tickflow
+names = [m.name for m in pkgutil.walk_packages(tickflow.__path__, "tickflow.")]
+for name in names:
+    importlib.import_module(name)
+assert len(names) > 20, names
+assert "_checks" not in sys.modules
+assert "__spark_entry__" not in sys.modules
+"""
+
 
 def test_library_modules_import_alone():
-    names = [m.name for m in pkgutil.walk_packages(tickflow.__path__, "tickflow.")]
-    assert len(names) > 20
-    for name in names:
-        importlib.import_module(name)
-    assert "_checks" not in sys.modules
-    assert "__spark_entry__" not in sys.modules
+    root = os.path.dirname(os.path.dirname(os.path.abspath(tickflow.__file__)))
+    done = subprocess.run([sys.executable, "-c", CHECK], cwd=root, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr
