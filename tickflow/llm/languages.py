@@ -33,8 +33,9 @@ ORDER = 3
 #: Byte classes: the commonest bytes, and one for all others.
 CLASSES = 40
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Lower-case letter of every byte.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ def code_lengths(counts: np.ndarray) -> np.ndarray:
     return -np.log2(share)
 
 
-def _runs(data: np.ndarray, offsets: np.ndarray, classes: int, order: int) -> np.ndarray:
+def symbol_runs(data: np.ndarray, offsets: np.ndarray, classes: int, order: int) -> np.ndarray:
     """For each symbol, the number of the run that it ends; before a text stands class 0."""
     runs = data.astype(np.int64)
     heads = offsets[:-1]
@@ -76,6 +77,26 @@ def _runs(data: np.ndarray, offsets: np.ndarray, classes: int, order: int) -> np
     return runs
 
 
+def byte_classes(runs: np.ndarray, counts: np.ndarray, classes: int) -> np.ndarray:
+    """A class of its own for each of the commonest bytes; all others share the last one."""
+    common = np.bincount(runs & 255, weights=counts, minlength=256)
+    common[0] = 0
+    order = np.argsort(-common, kind="stable")[: classes - 2]
+    known = order[common[order] > 0]
+    byte_class = np.full(256, classes - 1, dtype=np.uint8)
+    byte_class[known] = np.arange(1, len(known) + 1)
+    byte_class[0] = 0
+    return byte_class
+
+
+def class_runs(runs: np.ndarray, byte_class: np.ndarray, classes: int, order: int) -> np.ndarray:
+    """Runs of bytes as runs of their classes."""
+    places = np.zeros(len(runs), dtype=np.int64)
+    for back in range(order + 1):
+        places += byte_class[(runs >> (8 * back)) & 255].astype(np.int64) * classes**back
+    return places
+
+
 def train(labelled: DataFrame, max_texts: int = 2000, text_column: str = "text", label_column: str = "lang") -> LanguageModel:
     """Fit one context tree per label; rows with a null text or label teach nothing.
 
@@ -97,7 +118,7 @@ def train(labelled: DataFrame, max_texts: int = 2000, text_column: str = "text",
     def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
-            runs = _runs(_LOWER[data], offsets, 256, ORDER)
+            runs = symbol_runs(LOWER[data], offsets, 256, ORDER)
             label = np.array([number[x] for x in batch.column("label").to_pylist()], dtype=np.int64)
             runs += np.repeat(label, np.diff(offsets)) << 32
             found, counts = np.unique(runs, return_counts=True)
@@ -106,17 +127,8 @@ def train(labelled: DataFrame, max_texts: int = 2000, text_column: str = "text",
     counted = sample.mapInArrow(count_runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toPandas()
     runs, counts = counted["run"].to_numpy(np.int64), counted["n"].to_numpy(np.int64)
 
-    common = np.bincount(runs & 255, weights=counts, minlength=256)
-    common[0] = 0
-    order = np.argsort(-common, kind="stable")
-    byte_class = np.full(256, CLASSES - 1, dtype=np.uint8)
-    known = order[: CLASSES - 2][common[order[: CLASSES - 2]] > 0]
-    byte_class[known] = np.arange(1, len(known) + 1)
-    byte_class[0] = 0
-
-    places = np.zeros(len(runs), dtype=np.int64)
-    for back in range(ORDER + 1):
-        places += byte_class[(runs >> (8 * back)) & 255].astype(np.int64) * CLASSES**back
+    byte_class = byte_classes(runs, counts, CLASSES)
+    places = class_runs(runs, byte_class, CLASSES, ORDER)
     bits = [
         code_lengths(
             np.bincount(places[runs >> 32 == i], weights=counts[runs >> 32 == i], minlength=CLASSES ** (ORDER + 1))
@@ -140,7 +152,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", t
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         names = np.array([*known.languages, UNDETERMINED], dtype=object)
-        classes = known.byte_class[_LOWER]
+        classes = known.byte_class[LOWER]
         for batch in chunks(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
             has_letters = batch.column("has_letters").to_numpy(zero_copy_only=False).astype(bool)
@@ -148,7 +160,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", t
             score = np.zeros(batch.num_rows)
             filled = np.flatnonzero(np.diff(offsets) > 0)
             if len(filled) and known.languages:
-                runs = _runs(classes[data], offsets, CLASSES, ORDER)
+                runs = symbol_runs(classes[data], offsets, CLASSES, ORDER)
                 bits = np.array([np.add.reduceat(table[runs], offsets[filled], dtype=np.float64) for table in known.bits])
                 best[filled] = bits.argmin(axis=0)
                 score[filled] = 1 / np.exp2(np.maximum(bits.min(axis=0) - bits, -1000)).sum(axis=0)
