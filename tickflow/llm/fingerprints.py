@@ -84,7 +84,7 @@ def with_next_text(docs: DataFrame, parts: int) -> DataFrame:
     order = Window.orderBy("part")
     visits = tops.select(F.col("part").alias("to"), F.coalesce(F.lag("top").over(order), F.lit(high)).alias("doc_id"))
     visitors = docs.join(F.broadcast(visits), "doc_id").select("doc_id", "text", F.col("to").alias("part"), F.lit(True).alias("visitor"))
-    rows = placed.select("doc_id", "text", "part", F.lit(False).alias("visitor")).union(visitors).repartition("part")
+    rows = placed.select("doc_id", "text", "part", F.lit(False).alias("visitor")).union(visitors).repartition(parts, "part")
     following = Window.partitionBy("part").orderBy("visitor", F.desc("doc_id"))
     return rows.withColumn("next_text", F.coalesce(F.lead("text").over(following), F.lit("")))
 
@@ -100,7 +100,8 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     empty table gives an empty result.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next_text(docs, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Words are counted inside these parts; small ones keep the counts in memory.
+    rows = with_next_text(docs, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     half = F.floor(F.char_length("text") / 2).cast("int")
     edited = F.concat(F.expr("left(text, char_length(text) - cast(floor(char_length(text) / 2) AS INT))"), F.left("next_text", half))
     rows = rows.withColumn("edited", edited)
