@@ -190,12 +190,15 @@ def drop_repeated_lines(
     lines = F.split(text, "\n")
     stays = lambda line, number: F.coalesce(F.get("kept", number), F.lit(False)) | ~line.rlike(r"[^\x09-\x0D\x20]")
     left = F.filter(lines, stays)
-    columns = [
-        (F.array_join(left, "\n") if name == text_column else F.col("row").getField(name)).alias(name) for name in docs.columns
-    ]
+    removed = F.coalesce(F.size(lines) - F.size(left), F.lit(0)).cast("long")
+    # The columns of docs come out of their struct last, so that no name can stand for another column.
+    rewritten = joined.select("row", F.array_join(left, "\n").alias("left_text"), removed.alias("left_out"))
+    columns = [F.col("left_text") if name == text_column else F.col("row").getField(name) for name in docs.columns]
+    names = list(docs.columns)
     if removed_column:
-        columns.append(F.coalesce(F.size(lines) - F.size(left), F.lit(0)).cast("long").alias(removed_column))
-    return joined.select(*columns)
+        columns.append(F.col("left_out"))
+        names.append(removed_column)
+    return rewritten.select(*columns).toDF(*names)
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
