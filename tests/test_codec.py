@@ -42,6 +42,12 @@ CASES = [
     ("not JSON", "PING", False),
     ("array", "[]", False),
     ("JSON null", "null", False),
+    ("text after the object", GOOD + " trailing", False),
+    ("brace after the object", GOOD + "}", False),
+    ("comma after the object", GOOD + ",", False),
+    ("two objects", GOOD + GOOD, False),
+    ("two objects with a comma", GOOD + "," + GOOD, False),
+    ("white space around", f"  {GOOD}\n", True),
 ]
 
 

@@ -40,6 +40,14 @@ def test_insert_only_where_absent(spark, table):
     assert view(table) == {"APPL": "21.99", "MSFT": "", "DMME": "3.0", "GOOG": "4.0"}
 
 
+def test_initial_cells_come_before_the_feed_whatever_their_times(spark, tmp_path):
+    table = PriceTable(spark, os.path.join(str(tmp_path), "prices"))
+    table.create(rows(spark, [("APPL", "1.0", 9000), ("GOOG", None, 9000)]))
+    table.insert_if_absent(rows(spark, [("GOOG", "200.0", 1)]), "first", 0)
+    table.upsert(rows(spark, [("APPL", "999.99", 1)]), "latest", 0)
+    assert view(table) == {"APPL": "999.99", "GOOG": "200.0"}
+
+
 def test_later_batches_do_not_overwrite(spark, table):
     table.insert_if_absent(rows(spark, [("GOOG", "4.0", 1)]), "w", 0)
     table.insert_if_absent(rows(spark, [("GOOG", "5.0", 2)]), "w", 1)

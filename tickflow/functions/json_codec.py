@@ -22,8 +22,16 @@ _NUMBER_KINDS = ("BIGINT", "DOUBLE")
 
 
 def parse_json(value: Column) -> Column:
-    """Parse message text into a VARIANT; null when it is not one complete JSON value."""
-    return F.try_parse_json(value)
+    """Parse message text into a VARIANT; null when it is not one complete JSON value.
+
+    The parser stops after the first value and ignores what follows. So the
+    text is parsed as the first of two array elements; the second, a hash of
+    the text, stands in its place only if the text was one value.
+    """
+    mark = F.xxhash64(value)
+    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.try_variant_get(pair, "$[1]", "bigint") == mark
+    return F.when(whole, F.variant_get(pair, "$[0]", "variant"))
 
 
 def _field(parsed: Column, name: str) -> Column:

@@ -44,17 +44,14 @@ def rank_all(
 ) -> DataFrame:
     """Number all rows from 1 in ``order`` (a total order: ties get distinct numbers).
 
-    Range partitioning samples its input before shuffling it, so the input
-    is first materialised to the shared checkpoint folder; it is meant for
-    aggregated tables (names, symbols), whose size does not grow with the
-    feed. The per-partition offsets table has one row per range partition,
+    Range partitioning samples its input, and another sample would give other
+    ranges; so the partitioned rows are materialised to the shared checkpoint
+    folder, and both sizes and ranks come from them. The per-partition offsets table has one row per range partition,
     a proven size bound, so it is broadcast.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        cut_lineage(df).repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id())
-    )
+    ranged = cut_lineage(df.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id()))
     numbered = ranged.withColumn(
         _LOCAL, F.row_number().over(Window.partitionBy(_PID).orderBy(*order))
     )

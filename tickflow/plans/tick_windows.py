@@ -109,7 +109,7 @@ def vwap_by_window(
         "symbol",
         "window_end",
         "volume_30s",
-        (F.col("_notional") / F.col("volume_30s").cast("double")).alias("vwap"),
+        F.try_divide("_notional", F.col("volume_30s").cast("double")).alias("vwap"),
     )
 
 
@@ -281,12 +281,12 @@ def quote_spread_by_symbol_minute(spark: SparkSession, tables_dir: str) -> DataF
         F.sum("volume").cast("long").alias("volume"),
         F.sum(F.col("price").cast("double") * F.col("volume").cast("double")).alias("_notional"),
     )
-    vwap = F.col("_notional") / F.col("volume").cast("double")
+    vwap = F.try_divide("_notional", F.col("volume").cast("double"))
     return bars.select(
         "symbol",
         "minute_start",
         "high",
         "low",
         vwap.alias("vwap"),
-        ((F.col("high").cast("double") - F.col("low").cast("double")) / vwap).alias("spread_ratio"),
+        F.try_divide(F.col("high").cast("double") - F.col("low").cast("double"), vwap).alias("spread_ratio"),
     )

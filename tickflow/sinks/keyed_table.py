@@ -6,7 +6,8 @@ write appends cells, and reading resolves each key's cells in order.
 * ``put`` sets the cell (a null price removes it).
 * ``put_if_absent`` sets the cell only if it is absent at that point.
 
-Cells are ordered by (cell_ts, writer, batch). Writes append to
+The cells that a table was created with come before all others, whatever their
+times; the rest are ordered by (cell_ts, writer, batch). Writes append to
 ``cells/writer=<w>/batch=<b>`` only while that folder has no cells yet, so
 replaying a batch adds nothing and no file is ever removed; independent
 writers never touch each other's files. Concurrent first-wins writers may
@@ -22,6 +23,7 @@ from pyspark.sql.utils import AnalysisException
 from tickflow.sources.storage import has_rows
 
 CELL_SCHEMA = "row_key string, price string, cell_ts timestamp, op string"
+INITIAL_WRITER = "initial"
 PUT = "put"
 PUT_IF_ABSENT = "put_if_absent"
 
@@ -49,7 +51,7 @@ class PriceTable:
             return
         if initial is None:
             initial = self.spark.createDataFrame([], "row_key string, price string, cell_ts timestamp")
-        self._write(initial.withColumn("op", F.lit(PUT)), "initial", 0)
+        self._write(initial.withColumn("op", F.lit(PUT)), INITIAL_WRITER, 0)
 
     def _write(self, cells: DataFrame, writer: str, batch: int) -> None:
         path = f"{self.cells_path}/writer={writer}/batch={batch}"
@@ -84,14 +86,15 @@ class PriceTable:
 def resolve_cells(cells: DataFrame) -> DataFrame:
     """Replay each key's cells in order: the last put wins, unless its price is null,
     in which case the first non-null put_if_absent after it wins."""
-    order = [F.col("cell_ts"), F.col("writer"), F.col("batch")]
+    cells = cells.withColumn("written_later", F.col("writer") != INITIAL_WRITER)
+    order = [F.col("written_later"), F.col("cell_ts"), F.col("writer"), F.col("batch")]
     last_put = cells.groupBy("row_key").agg(
         F.max(F.when(F.col("op") == F.lit(PUT), F.struct(*order, F.col("price")))).alias("_lp")
     )
     after = cells.join(last_put, "row_key").where(
         (F.col("op") == F.lit(PUT_IF_ABSENT))
         & F.col("price").isNotNull()
-        & (F.col("_lp").isNull() | (F.struct(*order) > F.struct("_lp.cell_ts", "_lp.writer", "_lp.batch")))
+        & (F.col("_lp").isNull() | (F.struct(*order) > F.struct("_lp.written_later", "_lp.cell_ts", "_lp.writer", "_lp.batch")))
     )
     first_insert = after.groupBy("row_key").agg(F.min(F.struct(*order, F.col("price"))).alias("_fi"))
     return last_put.join(first_insert, "row_key", "left").select(

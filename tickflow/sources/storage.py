@@ -68,11 +68,19 @@ def has_rows(spark: SparkSession, path: str) -> bool:
 
 
 def input_fingerprint(df: DataFrame) -> str:
-    """A short fingerprint of the files a DataFrame reads.
+    """A short fingerprint of the files a DataFrame reads: their paths, sizes and times of change.
 
-    Landed files do not change once written, so the same input always has
-    the same fingerprint; jobs use it to record that an input was processed.
+    Jobs use it to record that an input was processed; a file that is written
+    anew counts as new input.
     """
     import hashlib
 
-    return hashlib.sha1("\n".join(sorted(df.inputFiles())).encode()).hexdigest()[:12]
+    spark = df.sparkSession
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    lines = []
+    for name in sorted(df.inputFiles()):
+        path = hadoop.Path(spark.sparkContext._jvm.java.net.URI(name))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        lines.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(lines).encode()).hexdigest()[:12]
