@@ -24,12 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.llm.bit_maps import bit_map, is_marked
 from tickflow.llm.text_arrays import chunks, mix, owners, power, ranges, span_hashes, span_sums, text_bytes, words
 from tickflow.sources.storage import cut_lineage
 from tickflow.sources.tables import read_table
 
-#: Size in bits of the map of lines that may have a partner, as a power of two.
-MAP_BITS = 27
 #: Shorter lines are removed only when they repeat exactly: one word is more than a fifth of them.
 MIN_WORDS = 5
 
@@ -72,8 +71,8 @@ def _halves(lines: Lines) -> np.ndarray:
 
 
 def _spots(doc_ids: np.ndarray, lines: np.ndarray) -> np.ndarray:
-    """The bit that stands for a line's place in the corpus."""
-    return mix(mix(doc_ids.astype(np.uint64)) + lines.astype(np.uint64)) & _U((1 << MAP_BITS) - 1)
+    """The number that stands for a line's place in the corpus."""
+    return mix(mix(doc_ids.astype(np.uint64)) + lines.astype(np.uint64)).astype(np.int64)
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,8 +97,7 @@ def _variants(batches: Iterator[pa.RecordBatch], marked: np.ndarray) -> Iterator
     for batch in chunks(batches, "text"):
         lines = _lines(batch.column("text"))
         doc_ids = batch.column("doc_id").to_numpy()[lines.row]
-        spots = _spots(doc_ids, lines.number)
-        keep = (marked[(spots >> _U(6)).astype(np.int64)] >> (spots & _U(63))) & _U(1) > 0
+        keep = is_marked(marked, _spots(doc_ids, lines.number))
         keep &= lines.last - lines.first >= MIN_WORDS
         first, last, doc_ids, number = lines.first[keep], lines.last[keep], doc_ids[keep], lines.number[keep]
         count = last - first
@@ -140,12 +138,8 @@ def _later_than_a_neighbour(rows: DataFrame, distinct: DataFrame) -> DataFrame:
     """Places of lines that have an earlier line within one word edit."""
     halves = distinct.select("first", "h1", F.explode(F.array("k1", "k2", "k3", "k4")).alias("key")).where("key IS NOT NULL")
     shared = halves.groupBy("key").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low < high")
-    spots = halves.join(shared.select("key"), "key", "left_semi").select("first.spot").distinct()
-    words = spots.groupBy(F.shiftright("spot", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(spot & 63 AS INT)))").alias("bits"))
-    found = words.toArrow()  # at most 2**MAP_BITS bits
-    marked = np.zeros(1 << (MAP_BITS - 6), dtype=np.uint64)
-    marked[found.column("word").to_numpy()] = found.column("bits").to_numpy().astype(np.uint64)
-    marked = rows.sparkSession.sparkContext.broadcast(marked)
+    spots = halves.join(shared.select("key"), "key", "left_semi").select("first.spot")
+    marked = rows.sparkSession.sparkContext.broadcast(bit_map(spots))
 
     variants = rows.mapInArrow(lambda b: _variants(b, marked.value), "key long, kind int, doc_id long, line long")
     variants = variants.select("key", "kind", F.struct("doc_id", "line").alias("place"))

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.llm.bit_maps import bit_map, is_marked
 from tickflow.llm.components import connected_components
 from tickflow.llm.groups_in_order import groups
 from tickflow.llm.text_arrays import chunks, mix, owners, ranges, text_bytes, words
@@ -123,6 +124,16 @@ def _describe(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Ite
             )
 
 
+def _marked_keys(batches: Iterator[pa.RecordBatch], marked: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row per key of each set whose bit is set."""
+    for batch in batches:
+        keys = batch.column("keys")
+        values = keys.flatten().to_numpy()
+        keep = np.flatnonzero(is_marked(marked, values))
+        row = np.repeat(np.arange(batch.num_rows), keys.value_lengths().to_numpy())[keep]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), pa.array(values[keep])], ["doc_id", "key"])
+
+
 def local_groups(elements: np.ndarray, first: np.ndarray, percent: int) -> np.ndarray:
     """For each set, the lowest place among the sets that it reaches by links."""
     sizes = np.diff(first)
@@ -215,10 +226,15 @@ def similar_documents(
         )
     )
     distinct = sets.where("n_shingles > 0").groupBy("n_shingles", "h1", "h2").agg(F.min("doc_id").alias("class_id"))
-    keys = sets.join(distinct.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    keys = keys.select("doc_id", F.explode("keys").alias("key"))
-    met = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    candidates = keys.join(met.select("key", "first"), "key").where("doc_id > first").select("doc_id", "first").distinct()
+    every = sets.select("doc_id", F.explode("keys").alias("key"))
+    met = every.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    met = cut_lineage(met.select("key", "first"))
+    # Few keys are shared; the others stay where they are.
+    marked = docs.sparkSession.sparkContext.broadcast(bit_map(met.select("key")))
+    keys = sets.select("doc_id", "keys").mapInArrow(lambda batches: _marked_keys(batches, marked.value), "doc_id long, key long")
+    # Of equal sets only the first goes on.
+    keys = keys.join(distinct.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+    candidates = keys.join(met, "key").where("doc_id > first").select("doc_id", "first").distinct()
     clusters = cut_lineage(connected_components(candidates).select("id", F.col("component").alias("cluster")))
 
     members = clusters.select("cluster", F.col("id").alias("doc_id"))
