@@ -219,21 +219,20 @@ def similar_documents(
     integers. Equal texts link; other columns are left out of the result.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    sets = cut_lineage(
-        rows.mapInArrow(
-            lambda batches: _describe(batches, shingle_words, percent),
-            "doc_id long, n_shingles long, h1 long, h2 long, keys array<long>",
-        )
+    # Keys take more room than texts, so they are made anew wherever they are needed.
+    described = rows.mapInArrow(
+        lambda batches: _describe(batches, shingle_words, percent),
+        "doc_id long, n_shingles long, h1 long, h2 long, keys array<long>",
     )
+    sets = cut_lineage(described.drop("keys"))
     distinct = sets.where("n_shingles > 0").groupBy("n_shingles", "h1", "h2").agg(F.min("doc_id").alias("class_id"))
-    every = sets.select("doc_id", F.explode("keys").alias("key"))
-    met = every.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    met = cut_lineage(met.select("key", "first"))
+    met = described.select(F.explode("keys").alias("key")).groupBy("key").count().where("count > 1")
     # Few keys are shared; the others stay where they are.
     marked = docs.sparkSession.sparkContext.broadcast(bit_map(met.select("key")))
-    keys = sets.select("doc_id", "keys").mapInArrow(lambda batches: _marked_keys(batches, marked.value), "doc_id long, key long")
+    keys = described.select("doc_id", "keys").mapInArrow(lambda batches: _marked_keys(batches, marked.value), "doc_id long, key long")
     # Of equal sets only the first goes on.
-    keys = keys.join(distinct.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+    keys = cut_lineage(keys.join(distinct.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi"))
+    met = keys.groupBy("key").agg(F.min("doc_id").alias("first"))
     candidates = keys.join(met, "key").where("doc_id > first").select("doc_id", "first").distinct()
     clusters = cut_lineage(connected_components(candidates).select("id", F.col("component").alias("cluster")))
 
