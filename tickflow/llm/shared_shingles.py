@@ -1,12 +1,14 @@
 """Groups of documents that share nearly all word n-grams, exact at any threshold.
 
-A document's set holds the distinct runs of ``shingle_words`` words. The
-elements are hashed into groups. Two sets that are similar enough differ in at
-most d elements, so of d + 1 groups at least one is the same in both: documents
-are indexed by the content of each group, and those that meet in one are
-candidates. Candidates are compared as points of group counts: the sum of the
-smaller count of every coordinate bounds the overlap of two sets, and only
-pairs that pass the bound are compared element by element.
+A document's set holds the distinct runs of ``shingle_words`` words. Similar
+sets also share elements among the smallest of each, so a first pass counts
+those alone, and documents with too few of them in common with others are done.
+The elements of the rest are hashed into groups. Two sets that are similar
+enough differ in at most d elements, so of d + 1 groups at least one is the same
+in both: documents are indexed by the content of each group, and those that
+meet in one are candidates. Candidates are compared as points of group counts:
+the sum of the smaller count of every coordinate bounds the overlap of two
+sets, and only pairs that pass the bound are compared element by element.
 
 Equal sets are treated as one. Candidates form clusters; a large cluster is
 cut into blocks that are compared with its first member, and only documents
@@ -36,6 +38,9 @@ BLOCK_ROWS = 1024
 #: Coordinates of a count point.
 COORDINATES = 32
 
+#: From so many groups on, similar sets have a group with elements in common but for a chance under 1 in 10**10.
+MANY_GROUPS = 32
+
 #: A set's elements are kept to so many bits, next to the number of their text in a slice.
 _BITS, _SLICE_ROWS = 52, 4096
 _U = np.uint64
@@ -74,8 +79,38 @@ def _size_class(sizes: np.ndarray, percent: int) -> np.ndarray:
     return np.floor(np.log(np.maximum(sizes, 1)) / math.log(100 / percent) + 1e-9).astype(np.int64)
 
 
+def _at_least(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many elements a set has in common with any similar one."""
+    return -(-percent * sizes // 100)
+
+
+def smallest(elements: np.ndarray, first: np.ndarray, percent: int, more: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """So many of each set's smallest elements that similar sets share ``more`` of them, and each one's set."""
+    sizes = np.diff(first)
+    count = np.minimum(sizes, sizes - _at_least(sizes, percent) + more)
+    return elements[ranges(first[:-1], count)], np.repeat(np.arange(len(sizes)), count)
+
+
+def _margin(sizes: np.ndarray) -> np.ndarray:
+    return np.maximum(sizes // 10, 1)
+
+
+def may_have_partners(elements: np.ndarray, first: np.ndarray, percent: int, marked: np.ndarray) -> np.ndarray:
+    """Whether enough of each set's smallest elements are marked as met in other sets."""
+    sizes = np.diff(first)
+    values, row = smallest(elements, first, percent, _margin(sizes))
+    met = np.bincount(row[is_marked(marked, values)], minlength=len(sizes))
+    # A smaller partner shows fewer of its elements.
+    return (sizes > 0) & (met >= _margin(_at_least(sizes, percent)))
+
+
 def group_keys(elements: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all groups of every set, for its own class of sizes and the next, and how many each set has."""
+    """Hashes of all groups of every set, for its own class of sizes and the next, and each one's set.
+
+    Groups without elements are left out, as unrelated sets have them in common.
+    Sets of few groups that have such a one give their smallest elements instead,
+    of which similar sets share at least one.
+    """
     sizes = np.diff(first)
     total = np.zeros(len(elements) + 1, dtype=np.uint64)
     with np.errstate(over="ignore"):
@@ -83,6 +118,7 @@ def group_keys(elements: np.ndarray, first: np.ndarray, percent: int) -> tuple[n
     rows = np.flatnonzero(sizes)
     place = (owners(first).astype(np.uint64) << _U(_BITS)) | elements
     keys, of = [], []
+    lacking = np.zeros(len(sizes), dtype=bool)
     for level in (_size_class(sizes[rows], percent) + i for i in (0, 1)):
         largest = np.ceil(np.power(100 / percent, level + 1.0) + 1e-6).astype(np.int64)
         groups_of = most_different(largest, percent) + 1
@@ -95,43 +131,51 @@ def group_keys(elements: np.ndarray, first: np.ndarray, percent: int) -> tuple[n
         end = np.where(last, first[row + 1], np.append(begin[1:], len(elements)))
         with np.errstate(over="ignore"):
             content = total[end] - total[begin]
-        keys.append(mix(content ^ mix(np.repeat(level, groups_of).astype(np.uint64) << _U(32) | number.astype(np.uint64))))
-        of.append(row)
-    row = np.concatenate(of)
-    order = np.argsort(row, kind="stable")
-    return np.concatenate(keys)[order], np.bincount(row, minlength=len(sizes))
-
-
-def _describe(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+        key = mix(content ^ mix(np.repeat(level, groups_of).astype(np.uint64) << _U(32) | number.astype(np.uint64)))
+        filled = end > begin
+        lacking[row[~filled & (np.repeat(groups_of, groups_of) < MANY_GROUPS)]] = True
+        keys.append(key[filled])
+        of.append(row[filled])
+    values, row = smallest(elements, first, percent, 1)
+    keys.append(mix(values[lacking[row]]))
+    of.append(row[lacking[row]])
+    return np.concatenate(keys), np.concatenate(of)
+
+
+def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Ids, elements and bounds of the sets of a slice of documents at a time."""
     for chunk in chunks(batches, "text"):
         for begin in range(0, chunk.num_rows, _SLICE_ROWS):
             batch = chunk.slice(begin, _SLICE_ROWS)
-            elements, first = shingle_sets(batch.column("text"), size)
-            keys, counts = group_keys(elements, first, percent)
-            signs = []
-            for salt in (1, 2):
-                total = np.zeros(len(elements) + 1, dtype=np.uint64)
-                with np.errstate(over="ignore"):
-                    np.cumsum(mix(elements ^ mix(np.array([salt], dtype=np.uint64))), out=total[1:])
-                    signs.append(pa.array((total[first[1:]] - total[first[:-1]]).astype(np.int64)))
-            offsets = pa.array(np.append(0, np.cumsum(counts)).astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"), pa.array(np.diff(first).astype(np.int64)), *signs,
-                    pa.ListArray.from_arrays(offsets, pa.array(keys.astype(np.int64))),
-                ],
-                ["doc_id", "n_shingles", "h1", "h2", "keys"],
-            )
-
-
-def _marked_keys(batches: Iterator[pa.RecordBatch], marked: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per key of each set whose bit is set."""
-    for batch in batches:
-        keys = batch.column("keys")
-        values = keys.flatten().to_numpy()
-        keep = np.flatnonzero(is_marked(marked, values))
-        row = np.repeat(np.arange(batch.num_rows), keys.value_lengths().to_numpy())[keep]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), pa.array(values[keep])], ["doc_id", "key"])
+            yield batch.column("doc_id"), *shingle_sets(batch.column("text"), size)
+
+
+def _describe(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for ids, elements, first in _sets(batches, size):
+        signs = []
+        for salt in (1, 2):
+            total = np.zeros(len(elements) + 1, dtype=np.uint64)
+            with np.errstate(over="ignore"):
+                np.cumsum(mix(elements ^ mix(np.array([salt], dtype=np.uint64))), out=total[1:])
+                signs.append(pa.array((total[first[1:]] - total[first[:-1]]).astype(np.int64)))
+        yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(first).astype(np.int64)), *signs], ["doc_id", "n_shingles", "h1", "h2"])
+
+
+def _smallest(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    for _, elements, first in _sets(batches, size):
+        values, _ = smallest(elements, first, percent, _margin(np.diff(first)))
+        yield pa.RecordBatch.from_arrays([pa.array(values.astype(np.int64))], ["key"])
+
+
+def _keys(batches: Iterator[pa.RecordBatch], size: int, percent: int, marked: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row per key of each set that may have partners."""
+    for ids, elements, first in _sets(batches, size):
+        stays = may_have_partners(elements, first, percent, marked)
+        sizes = np.diff(first)[stays]
+        elements = elements[ranges(first[:-1][stays], sizes)]
+        keys, row = group_keys(elements, np.append(0, np.cumsum(sizes)), percent)
+        ids = ids.take(pa.array(np.flatnonzero(stays)[row]))
+        yield pa.RecordBatch.from_arrays([ids, pa.array(keys.astype(np.int64))], ["doc_id", "key"])
 
 
 def local_groups(elements: np.ndarray, first: np.ndarray, percent: int) -> np.ndarray:
@@ -219,17 +263,13 @@ def similar_documents(
     integers. Equal texts link; other columns are left out of the result.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    # Keys take more room than texts, so they are made anew wherever they are needed.
-    described = rows.mapInArrow(
-        lambda batches: _describe(batches, shingle_words, percent),
-        "doc_id long, n_shingles long, h1 long, h2 long, keys array<long>",
+    sets = cut_lineage(
+        rows.mapInArrow(lambda batches: _describe(batches, shingle_words), "doc_id long, n_shingles long, h1 long, h2 long")
     )
-    sets = cut_lineage(described.drop("keys"))
     distinct = sets.where("n_shingles > 0").groupBy("n_shingles", "h1", "h2").agg(F.min("doc_id").alias("class_id"))
-    met = described.select(F.explode("keys").alias("key")).groupBy("key").count().where("count > 1")
-    # Few keys are shared; the others stay where they are.
-    marked = docs.sparkSession.sparkContext.broadcast(bit_map(met.select("key")))
-    keys = described.select("doc_id", "keys").mapInArrow(lambda batches: _marked_keys(batches, marked.value), "doc_id long, key long")
+    shown = rows.mapInArrow(lambda batches: _smallest(batches, shingle_words, percent), "key long")
+    marked = docs.sparkSession.sparkContext.broadcast(bit_map(shown.groupBy("key").count().where("count > 1").select("key")))
+    keys = rows.mapInArrow(lambda batches: _keys(batches, shingle_words, percent, marked.value), "doc_id long, key long")
     # Of equal sets only the first goes on.
     keys = cut_lineage(keys.join(distinct.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi"))
     met = keys.groupBy("key").agg(F.min("doc_id").alias("first"))
