@@ -18,7 +18,7 @@ from tickflow.operators.decode import (
 )
 from tickflow.schema import DECODED_COLUMNS, MESSAGE_KEY
 from tickflow.sources import tables
-from tickflow.sources.storage import has_rows, input_fingerprint, run_dir
+from tickflow.sources.storage import run_dir, write_missing
 
 
 def decode_tick_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,46 +162,24 @@ def land_typed_ticks(
     they are removed, and every hour is written as about ``files_per_hour``
     files by as many tasks, so no hour is squeezed through a single task.
 
-    Each landing is recorded under a last partition level ``landing``, a
-    fingerprint of the input files (landed files do not change once
-    written). A rerun on the same input finds its landing written and adds
-    nothing; a restart after a failure writes only what never committed. No
-    file is removed. Returns the landed table without the ``landing`` level.
+    Only messages that are not landed yet are written, so a rerun on the same
+    input adds nothing, one after a failure completes what is there, and
+    records that came since are added. Copies of a message share their arrival
+    time, so only the hours at hand are read back. No file is removed.
     """
     output_dir = output_dir or run_dir(spark, "landed-ticks")
-    source = tables.tick_messages(spark, tables_dir)
-    landing = input_fingerprint(source)
-    messages = source.select(*MESSAGE_KEY, "arrival_ts", "value")
+    messages = tables.tick_messages(spark, tables_dir).select(*MESSAGE_KEY, "arrival_ts", "value")
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in MESSAGE_KEY]), F.lit(files_per_hour))
     decoded = with_arrival_partitions(with_decoded(messages)).withColumn("_salt", salt)
-    spread = decoded.repartition("arrival_date", "arrival_hour", "_salt")
-    good = spread.where(F.col("reason").isNull()).select(
-        *DECODED_COLUMNS, "arrival_date", "arrival_hour", "_salt"
-    ).distinct()
+    hour = ("arrival_date", "arrival_hour")
+    spread = decoded.repartition(*hour, "_salt")
+    good = spread.where(F.col("reason").isNull()).select(*DECODED_COLUMNS, *hour, "_salt").distinct()
     bad = spread.where(F.col("reason").isNotNull()).select(
-        *MESSAGE_KEY, "arrival_ts", "value", "reason", "arrival_date", "arrival_hour", "_salt"
+        *MESSAGE_KEY, "arrival_ts", "value", "reason", *hour, "_salt"
     ).distinct()
     for rows, name in ((good, "ticks"), (bad, "quarantine")):
-        target = f"{output_dir}/{name}"
-        if _landed(spark, target, landing):
-            continue
-        (
-            rows.drop("_salt")
-            .withColumn("landing", F.lit(landing))
-            .write.mode("append")
-            .partitionBy("arrival_date", "arrival_hour", "landing")
-            .parquet(target)
-        )
-    return spark.read.parquet(f"{output_dir}/ticks").select(
-        *DECODED_COLUMNS, "arrival_date", "arrival_hour"
-    )
-
-
-def _landed(spark: SparkSession, target: str, landing: str) -> bool:
-    """Whether a landing with this fingerprint already committed rows under ``target``."""
-    if not has_rows(spark, target):
-        return False
-    return not spark.read.parquet(target).where(F.col("landing") == F.lit(landing)).isEmpty()
+        write_missing(rows.drop("_salt"), f"{output_dir}/{name}", [*hour, *MESSAGE_KEY], hour)
+    return spark.read.parquet(f"{output_dir}/ticks").select(*DECODED_COLUMNS, *hour)
 
 
 def late_message_share_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.text import float_text
+from tickflow.schema import MESSAGE_KEY
 from tickflow.sinks.keyed_table import PriceTable
 from tickflow.sources import tables
-from tickflow.sources.storage import has_rows, input_fingerprint, run_dir
+from tickflow.sources.storage import input_fingerprint, run_dir, write_missing
 from tickflow.operators.decode import bad_messages, good_ticks
 from tickflow.streaming.prices import first_prices, last_prices, start_price_writer
 
@@ -59,15 +60,12 @@ def _run_writer(
 def _write_from_table(spark: SparkSession, tables_dir: str, table: PriceTable, job: str, latest: bool) -> None:
     """One batch over the stored records, recorded under a fingerprint of the input files.
 
-    Landed files do not change once written, so the same input always maps
-    to the same (writer, batch) folder: a rerun finds it written and adds
-    nothing, and a restart after a crash part-way writes what is missing.
+    The same input always maps to the same (writer, batch) folder: a rerun
+    adds nothing, and a restart after a crash part-way writes what is missing.
     """
     messages = tables.tick_messages(spark, tables_dir)
     writer = f"{job}-{input_fingerprint(messages)}"
-    quarantine = f"{table.path}/_quarantine/{writer}"
-    if not has_rows(spark, quarantine):
-        bad_messages(messages).write.mode("append").parquet(quarantine)
+    write_missing(bad_messages(messages), f"{table.path}/_quarantine/{job}-records", list(MESSAGE_KEY))
     good = good_ticks(messages)
     if latest:
         table.upsert(last_prices(good), writer, 0)

@@ -8,8 +8,8 @@ write appends cells, and reading resolves each key's cells in order.
 
 The cells that a table was created with come before all others, whatever their
 times; the rest are ordered by (cell_ts, writer, batch). Writes append to
-``cells/writer=<w>/batch=<b>`` only while that folder has no cells yet, so
-replaying a batch adds nothing and no file is ever removed; independent
+``cells/writer=<w>/batch=<b>`` the cells that the folder lacks, so replaying a
+batch completes it or adds nothing, and no file is ever removed; independent
 writers never touch each other's files. Concurrent first-wins writers may
 both append a cell for the same key; the read resolves them to one price.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tickflow.sources.storage import has_rows
+from tickflow.sources.storage import write_missing
 
 CELL_SCHEMA = "row_key string, price string, cell_ts timestamp, op string"
 INITIAL_WRITER = "initial"
@@ -54,9 +54,7 @@ class PriceTable:
         self._write(initial.withColumn("op", F.lit(PUT)), INITIAL_WRITER, 0)
 
     def _write(self, cells: DataFrame, writer: str, batch: int) -> None:
-        path = f"{self.cells_path}/writer={writer}/batch={batch}"
-        if not has_rows(self.spark, path):
-            cells.select("row_key", "price", "cell_ts", "op").write.mode("append").parquet(path)
+        write_missing(cells.select("row_key", "price", "cell_ts", "op"), f"{self.cells_path}/writer={writer}/batch={batch}")
 
     def cells(self) -> DataFrame:
         return self.spark.read.parquet(self.cells_path)

@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -54,11 +57,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def has_rows(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a readable Parquet dataset with at least one row.
-
-    Files appear only when a write commits, so a batch written by an earlier
-    attempt is either complete here or absent.
-    """
+    """Whether ``path`` holds a readable Parquet dataset with at least one row."""
     from pyspark.errors import AnalysisException
 
     try:
@@ -67,6 +66,25 @@ def has_rows(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def write_missing(
+    df: DataFrame, path: str, keys: list[str] | None = None, partition_by: tuple[str, ...] = ()
+) -> None:
+    """Append the rows of ``df`` that are not at ``path`` yet.
+
+    ``keys`` (by default all columns) tell rows apart and must be unique in
+    ``df``; nulls equal each other. Repeating a write adds nothing, one that
+    stopped part-way gets what it lacks, and a larger input adds its new rows.
+    With the columns of ``partition_by`` among the keys, only those partitions
+    are read back.
+    """
+    keys = keys or df.columns
+    if has_rows(df.sparkSession, path):
+        there = df.sparkSession.read.parquet(path).select(*[F.col(k).alias(f"_there_{i}") for i, k in enumerate(keys)])
+        same = [F.col(k).eqNullSafe(F.col(f"_there_{i}")) for i, k in enumerate(keys)]
+        df = df.join(there, reduce(and_, same), "left_anti")
+    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
 def input_fingerprint(df: DataFrame) -> str:
     """A short fingerprint of the files a DataFrame reads: their paths, sizes and times of change.
 

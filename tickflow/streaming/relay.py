@@ -1,10 +1,9 @@
 """Restartable stream-to-sink jobs that write each micro-batch once.
 
 Each batch is written under ``batch_id=<n>`` from ``foreachBatch``. If the
-job stops after writing a batch but before the checkpoint commits it, the
-restarted job replays the same batch id, finds that batch's rows already
-written and skips it, so nothing is lost, nothing is doubled, and no file
-is ever removed.
+job stops before the checkpoint commits a batch, the restarted job replays the
+same batch id and adds the rows that are not written yet, so nothing is lost,
+nothing is doubled, and no file is ever removed.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from tickflow.functions.text import quote_text
 from tickflow.operators.decode import with_decoded
 from tickflow.schema import MESSAGE_KEY
 from tickflow.sinks.messages import KafkaTopic, publish
-from tickflow.sources.storage import has_rows
+from tickflow.sources.storage import write_missing
 
 
 def dedupe_copies(messages: DataFrame, max_copy_delay: str | None) -> DataFrame:
@@ -37,15 +36,9 @@ def dedupe_copies(messages: DataFrame, max_copy_delay: str | None) -> DataFrame:
     )
 
 
-def write_once(df: DataFrame, path: str) -> None:
-    """Append ``df`` to ``path`` unless an earlier attempt already committed rows there."""
-    if not has_rows(df.sparkSession, path):
-        df.write.mode("append").parquet(path)
-
-
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch to ``folder/batch_id=<n>`` unless an earlier attempt already did."""
-    write_once(df, f"{folder}/batch_id={batch_id}")
+def write_batch(df: DataFrame, folder: str, batch_id: int, keys: list[str] | None = None) -> None:
+    """Write what ``folder/batch_id=<n>`` lacks of one micro-batch; ``keys`` tell its rows apart."""
+    write_missing(df, f"{folder}/batch_id={batch_id}", keys)
 
 
 def relay_batches(
@@ -57,6 +50,7 @@ def relay_batches(
         decoded = with_decoded(batch).persist()
         try:
             good = decoded.where(F.col("reason").isNull()).select(
+                *MESSAGE_KEY,
                 F.lit(None).cast("string").alias("msg_key"),
                 quote_text(F.col("symbol"), F.col("price")).alias("value"),
             )
@@ -64,10 +58,10 @@ def relay_batches(
                 *MESSAGE_KEY, "arrival_ts", "value", "reason"
             )
             if isinstance(target, KafkaTopic):
-                publish(good, target)
+                publish(good.select("msg_key", "value"), target)
             else:
-                write_batch(good, target, batch_id)
-            write_batch(bad, quarantine, batch_id)
+                write_batch(good, target, batch_id, list(MESSAGE_KEY))
+            write_batch(bad, quarantine, batch_id, list(MESSAGE_KEY))
         finally:
             decoded.unpersist()
 
