@@ -35,6 +35,18 @@ def test_texts_without_letters_have_no_language(spark):
     assert {r.lang_pred for r in untrained} == {"und"}
 
 
+def test_copies_leave_other_texts_in_training(spark):
+    rng = random.Random(6)
+    texts = {k: [" ".join("".join(rng.choices(letters, k=5)) for _ in range(8)) for _ in range(40)] for k, letters in {"aa": "abcde", "bb": "vwxyz"}.items()}
+    rows = [(t, k) for k, all_ in texts.items() for t in all_] + [(texts["aa"][0], "aa")] * 20000
+    model = train(spark.createDataFrame(rows, "text string, lang string"), max_texts=40)
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts["aa"] + texts["bb"])], "doc_id long, text string")
+    assert [r.lang_pred for r in identify(docs, model).orderBy("doc_id").collect()] == ["aa"] * 40 + ["bb"] * 40
+    # The copied text teaches no more than any other.
+    once = train(spark.createDataFrame(rows[:80], "text string, lang string"), max_texts=40)
+    assert np.array_equal(model.bits, once.bits)
+
+
 def test_word_model_baseline_and_gain(spark, sf001):
     rows = document_scores(spark, sf001).collect()
     assert all(r.score < 0 and r.base_score < 0 and r.n_known <= r.n_tokens for r in rows)

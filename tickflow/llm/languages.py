@@ -8,8 +8,8 @@ training, so the exact cost of any byte after any context is one number, and
 the tree is kept as a flat table of costs per language. A text's language is
 the one that encodes the whole text in the fewest bits.
 
-Trees are fitted on a sample of labelled texts whose expected size per
-language is ``max_texts``. A-Z count as a-z. The commonest bytes of the sample
+Trees are fitted on a sample of different labelled texts whose expected size
+per language is ``max_texts``; copies count once. A-Z count as a-z. The commonest bytes of the sample
 are told apart, the others share one class.
 """
 
@@ -100,12 +100,13 @@ def class_runs(runs: np.ndarray, byte_class: np.ndarray, classes: int, order: in
 def train(labelled: DataFrame, max_texts: int = 2000, text_column: str = "text", label_column: str = "lang") -> LanguageModel:
     """Fit one context tree per label; rows with a null text or label teach nothing.
 
-    The sample is drawn by a hash of the text, so equal tables give equal models.
+    The sample is drawn by a hash of the text from the different texts of each
+    label, so equal tables give equal models and copies displace no other text.
     """
     rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).alias("label")).where(
         "text IS NOT NULL AND label IS NOT NULL"
     )
-    sizes = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    sizes = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not sizes:
         return LanguageModel((), np.zeros(256, dtype=np.uint8), np.zeros((0, 0), dtype=np.float32))
     languages = tuple(sorted(sizes))
@@ -113,7 +114,7 @@ def train(labelled: DataFrame, max_texts: int = 2000, text_column: str = "text",
 
     shares = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, max_texts / sizes[k]))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = rows.where(draw < shares[F.col("label")])
+    sample = rows.where(draw < shares[F.col("label")]).distinct()
 
     def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
