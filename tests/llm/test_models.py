@@ -10,7 +10,7 @@ import numpy as np
 from tickflow.llm.fingerprints import document_fingerprints
 from tickflow.llm.language_model import document_scores, score_texts
 from tickflow.llm.languages import code_lengths, document_languages, identify, train
-from tickflow.llm.licenses import scan_licenses
+from tickflow.llm.licenses import license_texts, scan_licenses
 
 
 def test_letter_costs_are_probabilities():
@@ -90,3 +90,24 @@ def test_nearest_licence_file_counts(spark):
         1: ("MIT", "notice"), 2: ("GPL-3.0-only", "notice"), 3: ("GPL-3.0-only", "directory"), 4: ("MIT", "directory"),
         5: ("MIT", "notice"), 6: (None, None), 7: ("GPL-3.0-only", "directory"),
     }
+
+
+def test_usual_licence_statements_are_recognised(spark):
+    texts = license_texts()
+    comment = lambda text: "".join(f"# {line}\n" for line in text.split("\n")) + "import os\nprint(os.name)\n"
+    apache = 'Copyright 2020 Some Body\n\nLicensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.\nYou may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0'
+    gpl = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version."
+    expected = [
+        ("// SPDX-License-Identifier: MIT\nint x;", "MIT"), ("/* SPDX-License-Identifier: Apache-2.0 */", "Apache-2.0"),
+        ("# SPDX-License-Identifier: MIT OR Apache-2.0", "MIT OR Apache-2.0"),
+        ("This project is licensed under the MIT License - see the LICENSE file for details.", "MIT"),
+        ("Licensed under CC BY 4.0.", "CC-BY-4.0"), ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        ("Fast maps. Released under the MIT License. Patches are welcome.", "MIT"),
+        ("# Maps\n\nFast maps for everybody.\n\n" + texts["MIT"], "MIT"),
+        (comment(apache), "Apache-2.0"), (comment(gpl), "GPL-3.0-or-later"),
+        ("Licensed under the Private License, Version 2.0.", None), ("A license to drive is needed in most countries.", None),
+        *[("Copyright (c) 2019 Some Body\n\n" + text, name) for name, text in texts.items()],
+    ]
+    files = [(i, f"{i}/x", text) for i, (text, _) in enumerate(expected)]
+    found = {r.doc_id: r.license for r in scan_licenses(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()}
+    assert [found[i] for i in range(len(files))] == [name for _, name in expected]
