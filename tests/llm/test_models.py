@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -79,6 +80,21 @@ def test_fingerprints_estimate_likeness(spark, tmp_path):
     assert np.mean([r.near_edited for r in plain]) > np.mean([r.near_next for r in plain]) + 0.15
 
 
+def test_likeness_is_close_to_the_weighted_share(spark, tmp_path):
+    rng = random.Random(8)
+    texts = [[f"w{i}" for i in range(100, 200)]]
+    for _ in range(80):
+        texts.append([w if rng.random() < 0.8 else f"w{rng.randrange(200, 999)}" for w in texts[-1]])
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.near_next for r in document_fingerprints(spark, str(tmp_path)).collect()}
+    errors = []
+    for i in range(1, len(texts)):
+        one, other = Counter(texts[i]), Counter(texts[i - 1])
+        errors.append(found[i] - (one & other).total() / (one | other).total())
+    assert np.sqrt(np.mean(np.square(errors))) < 0.06
+
+
 def test_nearest_licence_file_counts(spark):
     mit, gpl = "x\nReleased under the MIT License.", "This work is licensed under the GNU General Public License, version 3."
     files = [

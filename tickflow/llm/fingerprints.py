@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from tickflow.sources.tables import read_table
 
-#: Samples in a fingerprint.
-SAMPLES = 20
+#: Samples in a fingerprint; likeness then has a standard error of at most 0.045.
+SAMPLES = 128
+#: Samples drawn in one row of an aggregation, few enough for compiled code.
+BLOCK = 16
 #: Quantiles of the gamma distribution with shape 2, as a power of two.
 QUANTILE_BITS = 14
 
@@ -37,7 +39,10 @@ def gamma_quantiles() -> np.ndarray:
 
 
 def weighted_samples(words: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
-    """One array of samples per group of ``keys``; ``words`` has a hash ``word`` and a positive ``weight`` per row."""
+    """One array of samples, as 32-bit hashes, per group of ``keys``; ``words`` has a hash ``word`` and a positive ``weight`` per row.
+
+    The number of samples is a multiple of ``BLOCK``.
+    """
     quantiles = gamma_quantiles()
     table = words.sparkSession.createDataFrame(
         [(quantiles.tolist(), np.log(quantiles).tolist())], "r array<double>, log_c array<double>"
@@ -46,16 +51,18 @@ def weighted_samples(words: DataFrame, keys: list[str], samples: int = SAMPLES)
     last = (1 << QUANTILE_BITS) - 1
 
     def rank(number: int) -> Column:
-        drawn = F.xxhash64(F.lit(number), "word")
+        drawn = F.xxhash64(F.lit(number), "block", "word")
         r = F.get(r_of, drawn.bitwiseAND(last).cast("int"))
         log_c = F.get(log_c_of, F.shiftrightunsigned(drawn, QUANTILE_BITS).bitwiseAND(last).cast("int"))
         uniform_bits = 64 - 2 * QUANTILE_BITS
         b = F.shiftrightunsigned(drawn, 2 * QUANTILE_BITS) * 2.0**-uniform_bits
         return log_c - r * (F.floor(F.col("log_weight") / r + b) - b + 1)
 
-    ranked = words.withColumn("log_weight", F.log("weight"))
-    lowest = ranked.groupBy(*keys).agg(*[F.min(rank(i)).alias(f"s{i}") for i in range(samples)])
-    return lowest.select(*keys, F.array(*[f"s{i}" for i in range(samples)]).alias("samples"))
+    ranked = words.withColumn("log_weight", F.log("weight")).withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(samples // BLOCK))))
+    lowest = ranked.groupBy(*keys, "block").agg(*[F.min(rank(i)).alias(f"s{i}") for i in range(BLOCK)])
+    blocks = lowest.select(*keys, F.struct("block", F.array(*[F.hash(f"s{i}") for i in range(BLOCK)]).alias("samples")).alias("drawn"))
+    in_order = F.array_sort(F.collect_list("drawn"))
+    return blocks.groupBy(*keys).agg(F.flatten(in_order.getField("samples")).alias("samples"))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -66,7 +73,7 @@ def likeness(one: Column, other: Column) -> Column:
 
 def as_text(samples: Column) -> Column:
     """Eight hexadecimal digits per sample."""
-    digits = F.transform(samples, lambda x: F.lpad(F.hex(F.xxhash64(x).bitwiseAND(0xFFFFFFFF)), 8, "0"))
+    digits = F.transform(samples, lambda x: F.lpad(F.hex(x.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0"))
     return F.lower(F.array_join(digits, ""))
 
 
@@ -117,7 +124,9 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     own = lambda is_edited: F.max(F.when(F.col("is_edited") == is_edited, F.col("samples")))
     prints = samples.groupBy("part", "visitor", "doc_id").agg(own(False).alias("own"), own(True).alias("edited"))
     following = Window.partitionBy("part").orderBy("visitor", F.desc("doc_id"))
-    prints = prints.withColumn("next", F.lead("own").over(following)).where("NOT visitor").drop("visitor", "part")
+    prints = prints.withColumn("next", F.lead("own").over(following)).where("NOT visitor").select(
+        "doc_id", "own", "edited", likeness(F.col("own"), F.col("edited")).alias("near_edited"), likeness(F.col("own"), F.col("next")).alias("near_next")
+    )
     facts = rows.where("NOT visitor").select(
         "doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256")
     )
@@ -127,6 +136,6 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         "edited_sha256",
         as_text(F.col("own")).alias("fingerprint"),
         as_text(F.col("edited")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("edited")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next")).alias("near_next"),
+        "near_edited",
+        "near_next",
     )
