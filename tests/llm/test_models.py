@@ -8,7 +8,7 @@ from collections import Counter
 
 import numpy as np
 
-from tickflow.llm.fingerprints import document_fingerprints
+from tickflow.llm.fingerprints import document_fingerprints, with_next_text
 from tickflow.llm.language_model import document_scores, score_texts
 from tickflow.llm.languages import code_lengths, document_languages, identify, train
 from tickflow.llm.licenses import license_texts, scan_licenses
@@ -95,6 +95,14 @@ def test_likeness_is_close_to_the_weighted_share(spark, tmp_path):
     assert np.sqrt(np.mean(np.square(errors))) < 0.06
 
 
+def test_clustered_ids_are_dealt_evenly(spark):
+    ids = [*range(-5, 395), *range(10**9, 10**9 + 400), 10**15]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
+    rows = with_next_text(docs, 8).where("NOT visitor").collect()
+    assert {r.doc_id: r.next_text for r in rows} == {i: f"text {ids[n - 1]}" for n, i in enumerate(ids)}
+    assert max(Counter(r.part for r in rows).values()) < 130
+
+
 def test_nearest_licence_file_counts(spark):
     mit, gpl = "x\nReleased under the MIT License.", "This work is licensed under the GNU General Public License, version 3."
     files = [

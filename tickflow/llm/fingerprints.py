@@ -77,14 +77,25 @@ def as_text(samples: Column) -> Column:
     return F.lower(F.array_join(digits, ""))
 
 
+def bounds_below(value: Column, bounds: list[int]) -> Column:
+    """How many of the ascending ``bounds`` are less than a value, by binary search."""
+    if not bounds:
+        return F.lit(0)
+    steps = F.lit([1 << i for i in reversed(range(len(bounds).bit_length()))])
+    ascending = F.lit(bounds)
+    onward = lambda at, step: F.when(F.get(ascending, at + step - 1) < value, at + step).otherwise(at)
+    return F.aggregate(steps, F.lit(0), onward)
+
+
 def with_next_text(docs: DataFrame, parts: int) -> DataFrame:
     """Every text next to the one that follows by descending id; after the last comes the first.
 
-    Rows are dealt by ranges of ids (column part). Each range also holds the
+    Rows are dealt by ranges of ids that hold about equally many (column part). Each range also holds the
     first text of the range below it, marked as a visitor.
     """
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    part = F.width_bucket(F.col("doc_id").cast("double"), F.lit(float(low or 0)), F.lit(float(high or 0) + 1), F.lit(parts))
+    shares = [i / parts for i in range(1, parts)] + [1.0]
+    high, bounds = docs.agg(F.max("doc_id"), F.percentile_approx("doc_id", shares, max(10000, 10 * parts))).first()
+    part = bounds_below(F.col("doc_id"), bounds or [])
     placed = docs.withColumn("part", part)
     tops = placed.groupBy("part").agg(F.max("doc_id").alias("top"))
     # One row per range of ids.
