@@ -74,6 +74,22 @@ def test_sliding_volume_stream_equals_table(spark, tmp_path):
     assert same(jobs.read_window_volume(spark, out).select("symbol", "window_end", "volume_30s"), table)
 
 
+def test_messages_hours_late_count_once(spark, tmp_path):
+    work = str(tmp_path)
+    late = F.when(F.col("offset") % 2 == 0, F.col("arrival_ts") - F.expr("INTERVAL 3 HOURS")).otherwise(F.col("arrival_ts"))
+    messages = spark.read.parquet(os.path.join(data_dir("sf0.001"), "tick_messages.parquet")).withColumn("arrival_ts", late)
+    messages.write.parquet(os.path.join(work, "tick_messages.parquet"))
+    feed = Feed(spark, work, os.path.join(work, "topic"), slices=2)
+    # The early half comes last, and then once more.
+    for start, stop in ((1, 2), (0, 1), (0, 1)):
+        feed.append(start, stop)
+        for name, start_job in (("totals", jobs.start_running_volume), ("windows", jobs.start_window_volume)):
+            start_job(feed.stream(), f"{work}/{name}", f"{work}/{name}-ck", available_now=True).awaitTermination()
+    assert same(jobs.read_running_volume(spark, f"{work}/totals"), totals.running_volume_by_name(spark, work).drop("rank"))
+    table = sliding_sums(decoded_ticks(spark, work), ["symbol"], {"volume_30s": F.col("volume")}, "arrival_ts", 30, 1)
+    assert same(jobs.read_window_volume(spark, f"{work}/windows").select("symbol", "window_end", "volume_30s"), table)
+
+
 def test_watermarked_counts_equal_table_for_closed_windows(spark, tmp_path):
     tables, work = data_dir("sf0.01"), str(tmp_path)
     feed = Feed(spark, tables, os.path.join(work, "topic"))

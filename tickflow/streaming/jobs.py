@@ -19,6 +19,7 @@ from tickflow.functions.time import epoch_second, sliding_window_ends
 from tickflow.operators.decode import with_decoded
 from tickflow.operators.ranking import top_k_per_group
 from tickflow.schema import DECODED_COLUMNS, MESSAGE_KEY
+from tickflow.sources.storage import has_rows
 from tickflow.streaming.relay import dedupe_copies, write_batch
 
 # -- building blocks ---------------------------------------------------------
@@ -87,6 +88,34 @@ def batch_writer(folder: str, shape: Callable[[DataFrame], DataFrame] | None = N
     return handle
 
 
+def new_message_writer(folder: str, shape: Callable[[DataFrame], DataFrame], copies: bool):
+    """foreachBatch handler writing what ``shape`` makes of the messages that no earlier batch had.
+
+    With ``copies`` the positions of all messages are kept under
+    ``folder/positions``, so a message counts once however late it or its copy
+    arrives. The results go to ``folder/results``.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        positions = f"{folder}/positions"
+        if copies:
+            batch = batch.dropDuplicates(list(MESSAGE_KEY))
+            if has_rows(batch.sparkSession, positions):
+                # A repeated batch finds its own positions written; they are still its own.
+                earlier = batch.sparkSession.read.parquet(positions).where(F.col("batch_id") < batch_id)
+                batch = batch.join(earlier, list(MESSAGE_KEY), "left_anti")
+            batch = batch.persist()
+        try:
+            write_batch(shape(batch), f"{folder}/results", batch_id)
+            if copies:
+                write_batch(batch.select(*MESSAGE_KEY), positions, batch_id)
+        finally:
+            if copies:
+                batch.unpersist()
+
+    return handle
+
+
 def start_query(
     df: DataFrame,
     handler,
@@ -121,12 +150,6 @@ def latest_batch(spark: SparkSession, folder: str) -> DataFrame:
     return written.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
 
-def latest_per_key(spark: SparkSession, folder: str, keys: list[str], value: str) -> DataFrame:
-    """For update-mode output: each key's value from the highest batch that emitted it."""
-    written = spark.read.parquet(folder)
-    return written.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
-
-
 def _window_sums(batch: DataFrame) -> DataFrame:
     return batch.select("symbol", F.col("window.end").alias("window_end"), "volume_30s")
 
@@ -150,19 +173,20 @@ def _ticks(messages: DataFrame, copies: bool, delay: str) -> DataFrame:
 def start_running_volume(
     messages: DataFrame, out: str, checkpoint: str, copies: bool = True, **trigger
 ):
-    """Running volume per name; every batch writes all totals (complete mode).
+    """Running volume per name; every batch writes what its new messages add.
 
-    Totals survive a stop: a new query on the same checkpoint resumes with
-    the saved totals and read positions. ``copies`` removes landing copies
+    A new query on the same checkpoint resumes with the saved read positions.
+    No message is dropped for lateness. ``copies`` removes landing copies
     (folder sources); pass False for Kafka.
     """
-    totals = running_totals_stream(_ticks(messages, copies, "1 hour"))
-    return start_query(totals, batch_writer(out), checkpoint, "complete", **trigger)
+    added = lambda batch: running_totals_stream(decoded_stream(batch, None))
+    return start_query(messages, new_message_writer(out, added, copies), checkpoint, "append", **trigger)
 
 
 def read_running_volume(spark: SparkSession, out: str) -> DataFrame:
-    """The totals of the last emitted batch: name, total_volume."""
-    return latest_batch(spark, out).select("name", "total_volume")
+    """The totals of all batches: name, total_volume."""
+    written = spark.read.parquet(f"{out}/results")
+    return written.groupBy("name").agg(F.sum("total_volume").alias("total_volume"))
 
 
 def start_running_message_count(messages: DataFrame, out: str, checkpoint: str, **trigger):
@@ -183,21 +207,20 @@ def read_running_message_count(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_window_volume(
-    messages: DataFrame,
-    out: str,
-    checkpoint: str,
-    max_lateness: str = "1 hour",
-    copies: bool = True,
-    **trigger,
+    messages: DataFrame, out: str, checkpoint: str, copies: bool = True, **trigger
 ):
-    """Each symbol's thirty-second sliding volume, re-emitting windows that late messages change."""
-    sums = sliding_volume_stream(_ticks(messages, copies, max_lateness))
-    return start_query(sums, batch_writer(out, _window_sums), checkpoint, "update", **trigger)
+    """Each symbol's thirty-second sliding volume; every batch writes what its new messages add.
+
+    Messages count in their windows however late they arrive.
+    """
+    added = lambda batch: _window_sums(sliding_volume_stream(decoded_stream(batch, None)))
+    return start_query(messages, new_message_writer(out, added, copies), checkpoint, "append", **trigger)
 
 
 def read_window_volume(spark: SparkSession, out: str) -> DataFrame:
-    """Per symbol and window end, the value from the latest batch that emitted it."""
-    return latest_per_key(spark, out, ["symbol", "window_end"], "volume_30s")
+    """Per symbol and window end, the sum over all batches."""
+    written = spark.read.parquet(f"{out}/results")
+    return written.groupBy("symbol", "window_end").agg(F.sum("volume_30s").alias("volume_30s"))
 
 
 def start_watermarked_count(
