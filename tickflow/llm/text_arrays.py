@@ -61,6 +61,11 @@ def power(lengths: np.ndarray) -> np.ndarray:
     return _powers(max(12, int(lengths.max(initial=0)).bit_length()))[0][lengths]
 
 
+def power_of(length: int) -> np.uint64:
+    """The hash base to the power of any one length."""
+    return _U(pow(int(_BASE), length, 1 << 64))
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of ``values`` (uint64), the same wherever the span stands."""
     return mix(span_sums(values, starts, ends))
