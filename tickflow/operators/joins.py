@@ -1,4 +1,4 @@
-"""Joining ticks of a short window to their key's sum over a long window."""
+"""Joining ticks to their key's sum over a window, or to the last value known at the time."""
 
 from __future__ import annotations
 
@@ -90,3 +90,35 @@ def _expanded_join(kept, cols, key, value, time_col, short, long, slide, sum_nam
     return short_rows.join(sums, [key, "window_end"], "inner").select(
         "window_end", *cols, key, sum_name
     )
+
+
+def as_of_join(
+    left: DataFrame, right: DataFrame, key: str, time_col: str, order: Sequence[str], values: Sequence[str], block_seconds: int = 10
+) -> DataFrame:
+    """Add to each row of ``left`` the last row of ``right`` with its key and a time not after its own.
+
+    Rows of ``right`` with equal times follow each other by ``order``. Its time
+    and ``values`` come back in the struct ``last``, null where no row is
+    early enough. ``key`` and ``time_col`` must not be null.
+
+    A key's time is cut into blocks. Within a block both sides are laid in one
+    order and the last right row is carried along; a block without one takes
+    the last of the blocks before it. So a hot key is spread over its blocks,
+    and only one row per key and block is carried further. ``right`` is read
+    twice and should be materialised.
+    """
+    block = F.floor(epoch_second(F.col(time_col)) / F.lit(block_seconds)).alias(_BLOCK)
+    known = right.select(key, time_col, block, F.struct(time_col, *order, *values).alias("_known"))
+    rows = left.select("*", block)
+    keys = [key, _BLOCK]
+    both = rows.unionByName(known, allowMissingColumns=True).withColumn("_is_left", F.col("_known").isNull())
+    so_far = Window.partitionBy(*keys).orderBy(time_col, "_is_left", "_known").rowsBetween(Window.unboundedPreceding, 0)
+    within = both.withColumn("_within", F.last("_known", ignorenulls=True).over(so_far)).where("_is_left")
+
+    closing = known.groupBy(*keys).agg(F.max("_known").alias("_closing"))
+    wanted = rows.select(*keys).distinct().join(closing, keys, "full")
+    blocks_before = Window.partitionBy(key).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    opening = wanted.select(*keys, F.last("_closing", ignorenulls=True).over(blocks_before).alias("_opening"))
+    found = within.join(opening, keys, "left").withColumn("_found", F.coalesce("_within", "_opening"))
+    last = F.when(F.col("_found").isNotNull(), F.struct(*[F.col(f"_found.{c}").alias(c) for c in (time_col, *values)]))
+    return found.select(*left.columns, last.alias("last"))
