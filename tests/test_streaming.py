@@ -1,7 +1,7 @@
 """Streaming jobs equal their table forms, and resume from checkpoints without loss or doubling.
 
 Each test feeds the stored topic records into a folder in arrival-time
-slices; every appended slice is picked up as the next micro-batch.
+slices; slices that are there when a query starts may share a micro-batch.
 """
 
 from __future__ import annotations

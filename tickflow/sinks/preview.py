@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -31,11 +31,8 @@ def start_console_preview(df: DataFrame, rows: int = 10, mode: str = "update", t
     )
 
 
-def top_of_batch(total_col: str, tie_breakers: Sequence[str] = (), rows: int = 10):
-    """foreachBatch handler printing each batch's ``rows`` largest totals."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        print(f"batch {batch_id}")
-        sort_emission(batch, total_col, tie_breakers).show(rows, truncate=False)
-
-    return handle
+def ranked_head(df: DataFrame, total_col: str, tie_breakers: Sequence[str] = (), rows: int = 10) -> DataFrame:
+    """The ``rows`` largest totals, numbered from 1 in ``rank``."""
+    head = sort_emission(df, total_col, tie_breakers).limit(rows)
+    order = Window.orderBy(F.col(total_col).desc(), *[F.col(c).asc() for c in tie_breakers])
+    return head.select(F.row_number().over(order).alias("rank"), *df.columns)

@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.time import epoch_second, sliding_window_ends
 from tickflow.operators.decode import with_decoded
+from tickflow.operators.positions import position_ranges, unread_messages
 from tickflow.operators.ranking import top_k_per_group
-from tickflow.schema import DECODED_COLUMNS, MESSAGE_KEY
-from tickflow.sources.storage import has_rows
+from tickflow.operators.windows import sliding_counts, sliding_sums
+from tickflow.schema import DECODED_COLUMNS, MESSAGE_KEY, TICK_FIELDS
+from tickflow.sinks.preview import preview, ranked_head
+from tickflow.sinks.time_log import TimeLog
 from tickflow.streaming.relay import dedupe_copies, write_batch
 
 # -- building blocks ---------------------------------------------------------
@@ -53,13 +56,6 @@ def running_message_count_stream(messages: DataFrame) -> DataFrame:
     return messages.groupBy().agg(F.count(F.lit(1)).alias("message_count"))
 
 
-def sliding_volume_stream(ticks: DataFrame, length: int = 30, slide: int = 1) -> DataFrame:
-    """Per symbol and sliding arrival window, the 64-bit volume (update or append mode)."""
-    return ticks.groupBy(
-        F.window("arrival_ts", f"{length} seconds", f"{slide} seconds").alias("window"), "symbol"
-    ).agg(F.sum("volume").cast("long").alias("volume_30s"))
-
-
 def windowed_name_count_stream(ticks: DataFrame, length: int = 5, slide: int = 1) -> DataFrame:
     """Per sliding arrival window, how many ticks have ``is_match`` set.
 
@@ -88,30 +84,35 @@ def batch_writer(folder: str, shape: Callable[[DataFrame], DataFrame] | None = N
     return handle
 
 
-def new_message_writer(folder: str, shape: Callable[[DataFrame], DataFrame], copies: bool):
-    """foreachBatch handler writing what ``shape`` makes of the messages that no earlier batch had.
+def state_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """What the batch before ``batch_id`` left in ``folder``; None for the first."""
+    return spark.read.parquet(f"{folder}/batch_id={batch_id - 1}") if batch_id else None
+
+
+def new_tick_batches(folder: str, report: Callable[[DataFrame, int], None], copies: bool):
+    """foreachBatch handler calling ``report`` with the good ticks of messages that no earlier batch had.
 
     With ``copies`` the positions of all messages are kept under
-    ``folder/positions``, so a message counts once however late it or its copy
-    arrives. The results go to ``folder/results``.
+    ``folder/positions`` as ranges of offsets, so a message counts once however late
+    it or its copy arrives, and a batch reads a few ranges per partition. Bad
+    messages go to ``folder/quarantine``.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         positions = f"{folder}/positions"
+        messages = batch.select(*MESSAGE_KEY, "arrival_ts", "value")
         if copies:
-            batch = batch.dropDuplicates(list(MESSAGE_KEY))
-            if has_rows(batch.sparkSession, positions):
-                # A repeated batch finds its own positions written; they are still its own.
-                earlier = batch.sparkSession.read.parquet(positions).where(F.col("batch_id") < batch_id)
-                batch = batch.join(earlier, list(MESSAGE_KEY), "left_anti")
-            batch = batch.persist()
+            read = state_before(batch.sparkSession, positions, batch_id)
+            messages = unread_messages(messages, read)
+        judged = with_decoded(messages).persist()
         try:
-            write_batch(shape(batch), f"{folder}/results", batch_id)
+            bad = judged.where("reason IS NOT NULL").select(*MESSAGE_KEY, "arrival_ts", "value", "reason")
+            write_batch(bad, f"{folder}/quarantine", batch_id, list(MESSAGE_KEY))
+            report(judged.where("reason IS NULL").select(*DECODED_COLUMNS), batch_id)
             if copies:
-                write_batch(batch.select(*MESSAGE_KEY), positions, batch_id)
+                write_batch(position_ranges(judged, read), positions, batch_id)
         finally:
-            if copies:
-                batch.unpersist()
+            judged.unpersist()
 
     return handle
 
@@ -150,10 +151,6 @@ def latest_batch(spark: SparkSession, folder: str) -> DataFrame:
     return written.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
 
-def _window_sums(batch: DataFrame) -> DataFrame:
-    return batch.select("symbol", F.col("window.end").alias("window_end"), "volume_30s")
-
-
 def _window_counts(batch: DataFrame) -> DataFrame:
     return batch.select(F.col("window.end").alias("window_end"), "tick_count")
 
@@ -171,22 +168,38 @@ def _ticks(messages: DataFrame, copies: bool, delay: str) -> DataFrame:
 
 
 def start_running_volume(
-    messages: DataFrame, out: str, checkpoint: str, copies: bool = True, **trigger
+    messages: DataFrame, out: str, checkpoint: str, copies: bool = True, show: bool = False, **trigger
 ):
-    """Running volume per name; every batch writes what its new messages add.
+    """Running volume per name since the start; every batch writes all totals and the ten largest.
 
-    A new query on the same checkpoint resumes with the saved read positions.
+    A new query on the same checkpoint resumes with the totals and read positions.
     No message is dropped for lateness. ``copies`` removes landing copies
-    (folder sources); pass False for Kafka.
+    (folder sources); pass False for Kafka. ``show`` also prints the ten.
     """
-    added = lambda batch: running_totals_stream(decoded_stream(batch, None))
-    return start_query(messages, new_message_writer(out, added, copies), checkpoint, "append", **trigger)
+
+    def report(ticks: DataFrame, batch_id: int) -> None:
+        before = state_before(ticks.sparkSession, f"{out}/totals", batch_id)
+        added = running_totals_stream(ticks)
+        totals = added if before is None else added.unionByName(before)
+        totals = totals.groupBy("name").agg(F.sum("total_volume").alias("total_volume"))
+        write_batch(totals, f"{out}/totals", batch_id, ["name"])
+        written = ticks.sparkSession.read.parquet(f"{out}/totals/batch_id={batch_id}")
+        report_top(written, "total_volume", ["name"], f"{out}/top", batch_id, show)
+
+    return start_query(messages, new_tick_batches(out, report, copies), checkpoint, "append", **trigger)
+
+
+def report_top(rows: DataFrame, total: str, ties: list[str], folder: str, batch_id: int, show: bool, count: int = 10) -> None:
+    """Write the ``count`` rows with the largest ``total`` of a batch, ranked, and print them if asked."""
+    top = ranked_head(rows, total, ties, count)
+    write_batch(top, folder, batch_id)
+    if show:
+        preview(top, count)
 
 
 def read_running_volume(spark: SparkSession, out: str) -> DataFrame:
-    """The totals of all batches: name, total_volume."""
-    written = spark.read.parquet(f"{out}/results")
-    return written.groupBy("name").agg(F.sum("total_volume").alias("total_volume"))
+    """The totals after the last batch: name, total_volume."""
+    return latest_batch(spark, f"{out}/totals")
 
 
 def start_running_message_count(messages: DataFrame, out: str, checkpoint: str, **trigger):
@@ -209,18 +222,58 @@ def read_running_message_count(spark: SparkSession, out: str) -> DataFrame:
 def start_window_volume(
     messages: DataFrame, out: str, checkpoint: str, copies: bool = True, **trigger
 ):
-    """Each symbol's thirty-second sliding volume; every batch writes what its new messages add.
+    """Each symbol's thirty-second sliding volume; every batch writes the windows it changes, as they are then.
 
-    Messages count in their windows however late they arrive.
+    Messages count in their windows however late they arrive. A batch reads
+    back only the minutes that it touches.
     """
-    added = lambda batch: _window_sums(sliding_volume_stream(decoded_stream(batch, None)))
-    return start_query(messages, new_message_writer(out, added, copies), checkpoint, "append", **trigger)
+    log = TimeLog(f"{out}/added", ["symbol", "window_end"], {"volume_30s": "sum"}, "window_end")
+
+    def report(ticks: DataFrame, batch_id: int) -> None:
+        added = sliding_sums(ticks, ["symbol"], {"volume_30s": F.col("volume")}, "arrival_ts", 30, 1)
+        _, current = log.add(added, batch_id)
+        write_batch(current, f"{out}/results", batch_id, ["symbol", "window_end"])
+
+    return start_query(messages, new_tick_batches(out, report, copies), checkpoint, "append", **trigger)
 
 
 def read_window_volume(spark: SparkSession, out: str) -> DataFrame:
-    """Per symbol and window end, the sum over all batches."""
+    """Per symbol and window end, the sum as last written."""
     written = spark.read.parquet(f"{out}/results")
-    return written.groupBy("symbol", "window_end").agg(F.sum("volume_30s").alias("volume_30s"))
+    return written.groupBy("symbol", "window_end").agg(F.max_by("volume_30s", "batch_id").alias("volume_30s"))
+
+
+def start_repeated_record_alerts(
+    messages: DataFrame, out: str, checkpoint: str, length: int = 5, slide: int = 3, copies: bool = True, **trigger
+):
+    """Tick records that repeat within ``length`` seconds; every batch writes new and changed alerts.
+
+    Counts of each record and window add up across batches, so it does not
+    matter which batch brings which copy of a record, or how late.
+    """
+    counts = TimeLog(f"{out}/counts", [*TICK_FIELDS, "window_end"], {"record_count": "sum"}, "window_end")
+    values = {"first_window_end": "min", "peak_count": "max"}
+    alerts = TimeLog(f"{out}/alerts", list(TICK_FIELDS), values, "last_trade_time", 3600)
+
+    def report(ticks: DataFrame, batch_id: int) -> None:
+        added = sliding_counts(ticks, list(TICK_FIELDS), "arrival_ts", length, slide, "record_count")
+        _, current = counts.add(added, batch_id)
+        repeated = current.where("record_count > 1").groupBy(*TICK_FIELDS).agg(
+            F.min("window_end").alias("first_window_end"), F.max("record_count").alias("peak_count")
+        )
+        before, now = alerts.add(repeated, batch_id)
+        changed = now.exceptAll(before) if before is not now else now
+        write_batch(changed, f"{out}/results", batch_id, list(TICK_FIELDS))
+
+    return start_query(messages, new_tick_batches(out, report, copies), checkpoint, "append", **trigger)
+
+
+def read_repeated_record_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """Every alert as last written: the tick fields, first_window_end, peak_count."""
+    written = spark.read.parquet(f"{out}/results")
+    return written.groupBy(*TICK_FIELDS).agg(
+        F.min("first_window_end").alias("first_window_end"), F.max("peak_count").alias("peak_count")
+    )
 
 
 def start_watermarked_count(

@@ -1,4 +1,4 @@
-"""Offline runs of the streaming jobs over a stored table set.
+"""Replays of stored topic records through the streaming jobs.
 
 A live feed delivers records through Kafka and a rate-source heartbeat.
 Offline, these functions feed the stored topic records into a watched
@@ -9,10 +9,11 @@ jobs then run on those folder streams unchanged.
 
 from __future__ import annotations
 
-import tempfile
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.sources import tables
 from tickflow.sources.storage import run_dir
@@ -20,13 +21,6 @@ from tickflow.streaming import jobs
 from tickflow.streaming.sources import folder_message_stream
 
 
-def _workdir(spark: SparkSession, name: str) -> str:
-    try:
-        return run_dir(spark, name)
-    except RuntimeError:
-        return tempfile.mkdtemp(prefix=f"{name}-")
-
-
 def time_slices(df: DataFrame, slices: int, time_col: str = "arrival_ts") -> list[tuple[int, int]]:
     """Split the time span of ``df`` into ``slices`` consecutive [lo, hi) epoch-microsecond ranges."""
     bounds = df.agg(
@@ -60,15 +54,19 @@ class Replay:
         fed = self.ranges[self.fed:end]
         micros = F.unix_micros("arrival_ts")
         for lo, hi in fed:
-            self.messages.where((micros >= F.lit(lo)) & (micros < F.lit(hi))).write.mode(
-                "append"
-            ).parquet(self.folder)
+            piece = self.messages.where((micros >= F.lit(lo)) & (micros < F.lit(hi)))
+            piece.write.mode("append").parquet(self.folder)
         self.fed = end
         return fed
 
     def stream(self) -> DataFrame:
         return folder_message_stream(self.spark, self.folder)
 
+    def run(self, start: Callable[..., StreamingQuery], *args: str) -> None:
+        """Feed the slices one by one, each to a new query of the job ``start`` on the same folders."""
+        while self.feed(1):
+            start(self.stream(), *args, available_now=True).awaitTermination()
+
 
 def heartbeat_rows(spark: SparkSession, lo_us: int, hi_us: int) -> DataFrame:
     """One row per whole second in [lo, hi) microseconds."""
@@ -78,30 +76,31 @@ def heartbeat_rows(spark: SparkSession, lo_us: int, hi_us: int) -> DataFrame:
 
 
 def stream_running_volume_restart(spark: SparkSession, tables_dir: str, slices: int = 4) -> DataFrame:
-    """Half the slices, stop, the rest, restart on the same checkpoint; final totals."""
-    work = _workdir(spark, "running-volume-stream")
+    """Total volume per name after slices that come late, with a stop and a restart after each."""
+    work = run_dir(spark, "running-volume-stream")
     replay = Replay(spark, tables_dir, work, slices, late=True)
-    replay.feed(max(1, slices // 2))
-    for _ in range(2):
-        jobs.start_running_volume(
-            replay.stream(), f"{work}/totals", f"{work}/checkpoint", available_now=True
-        ).awaitTermination()
-        replay.feed()
+    replay.run(jobs.start_running_volume, f"{work}/totals", f"{work}/checkpoint")
     return jobs.read_running_volume(spark, f"{work}/totals")
 
 
 def stream_window_volume_by_symbol(spark: SparkSession, tables_dir: str, slices: int = 4) -> DataFrame:
-    work = _workdir(spark, "window-volume-stream")
+    """Each symbol's thirty-second volume after slices that come late, with a stop after each."""
+    work = run_dir(spark, "window-volume-stream")
     replay = Replay(spark, tables_dir, work, slices, late=True)
-    replay.feed()
-    jobs.start_window_volume(
-        replay.stream(), f"{work}/windows", f"{work}/checkpoint", available_now=True
-    ).awaitTermination()
+    replay.run(jobs.start_window_volume, f"{work}/windows", f"{work}/checkpoint")
     return jobs.read_window_volume(spark, f"{work}/windows")
 
 
+def stream_repeated_record_alerts(spark: SparkSession, tables_dir: str, slices: int = 4) -> DataFrame:
+    """Records that repeat within five seconds, after slices that come late, with a stop after each."""
+    work = run_dir(spark, "repeated-records-stream")
+    replay = Replay(spark, tables_dir, work, slices, late=True)
+    replay.run(jobs.start_repeated_record_alerts, f"{work}/alerts", f"{work}/checkpoint")
+    return jobs.read_repeated_record_alerts(spark, f"{work}/alerts")
+
+
 def stream_count_apple_ticks_watermarked(spark: SparkSession, tables_dir: str, slices: int = 4) -> DataFrame:
-    work = _workdir(spark, "apple-count-stream")
+    work = run_dir(spark, "apple-count-stream")
     replay = Replay(spark, tables_dir, work, slices)
     replay.feed()
     jobs.start_watermarked_count(
@@ -111,7 +110,7 @@ def stream_count_apple_ticks_watermarked(spark: SparkSession, tables_dir: str, s
 
 
 def stream_zero_count_heartbeat(spark: SparkSession, tables_dir: str, slices: int = 4) -> DataFrame:
-    work = _workdir(spark, "apple-heartbeat-stream")
+    work = run_dir(spark, "apple-heartbeat-stream")
     replay = Replay(spark, tables_dir, work, slices)
     pulse_folder = f"{work}/heartbeat"
     for lo, hi in replay.feed():
@@ -124,7 +123,7 @@ def stream_zero_count_heartbeat(spark: SparkSession, tables_dir: str, slices: in
 
 
 def stream_window_join_append(spark: SparkSession, tables_dir: str, slices: int = 4) -> DataFrame:
-    work = _workdir(spark, "window-join-stream")
+    work = run_dir(spark, "window-join-stream")
     replay = Replay(spark, tables_dir, work, slices)
     replay.feed()
     jobs.start_window_join(
