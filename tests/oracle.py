@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+from datetime import date
 
 import duckdb
 import numpy as np
@@ -23,6 +24,8 @@ def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
     out = {}
     for col in frame.columns:
         s = frame[col]
+        if s.dtype == object and len(s) and all(isinstance(v, date) for v in s.head(1000)):
+            s = pd.to_datetime(s)
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)

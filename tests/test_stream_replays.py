@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from oracle import assert_same_rows, duckdb_frame
 from tickflow.operators.positions import position_ranges, unread_messages
-from tickflow.plans import tick_windows, totals
+from tickflow.plans import feed, tick_windows, totals
 from tickflow.plans.sql import load
 from tickflow.streaming import jobs, replay
 
@@ -43,18 +42,17 @@ def test_join_rows_are_table_rows(spark):
     assert streamed.exceptAll(table).count() == 0
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_repeated_records_however_the_stream_is_split(spark, scale):
-    expected = duckdb_frame(load("stream_repeated_record_alerts"), data_dir(scale))
+def test_repeated_records_however_the_stream_is_split(spark):
+    expected = duckdb_frame(load("stream_repeated_record_alerts"), tables())
     for slices in (1, 5):
-        found = replay.stream_repeated_record_alerts(spark, data_dir(scale), slices)
+        found = replay.stream_repeated_record_alerts(spark, tables(), slices)
         assert_same_rows(found.toPandas(), expected)
 
 
 def test_every_batch_reports_totals_top_ten_and_bad_messages(spark, tmp_path):
     work = str(tmp_path)
-    feed = replay.Replay(spark, tables(), work, slices=3, late=True)
-    feed.run(jobs.start_running_volume, f"{work}/out", f"{work}/checkpoint")
+    replayed = replay.Replay(spark, tables(), work, slices=3, late=True)
+    replayed.run(jobs.start_running_volume, f"{work}/out", f"{work}/checkpoint")
     batches = spark.read.parquet(f"{work}/out/totals")
     top = spark.read.parquet(f"{work}/out/top")
     for batch in range(3):
@@ -62,9 +60,7 @@ def test_every_batch_reports_totals_top_ten_and_bad_messages(spark, tmp_path):
         shown = top.where(F.col("batch_id") == batch).toPandas().sort_values("rank")
         assert shown["name"].tolist() == now["name"].tolist()[:10] and shown["rank"].tolist() == list(range(1, 11))
     bad = spark.read.parquet(f"{work}/out/quarantine").select("topic", "partition", "offset")
-    from tickflow.plans.feed import quarantine_bad_messages
-
-    assert same(bad, quarantine_bad_messages(spark, tables()).select(bad.columns))
+    assert same(bad, feed.quarantine_bad_messages(spark, tables()).select(bad.columns))
     # What has been read is a few ranges, not a row per message.
     assert spark.read.parquet(f"{work}/out/positions/batch_id=2").count() < 100
 

@@ -70,19 +70,13 @@ def running_message_count(
     )
 
 
-def out_of_order_messages(
-    spark: SparkSession, tables_dir: str, block_offsets: int = 100_000
-) -> DataFrame:
-    """Messages that arrived earlier than a message before them in the same partition.
+def with_high_water(messages: DataFrame, block_offsets: int = 100_000) -> DataFrame:
+    """Add ``_mark``: the latest arrival among smaller offsets of the message's partition.
 
-    The high-water mark (latest arrival among smaller offsets) is a running
-    maximum per (topic, partition) computed in two levels: within blocks of
+    The running maximum is computed in two levels: within blocks of
     ``block_offsets`` consecutive offsets, then carried across blocks, so no
     task has to hold a whole partition of the topic.
     """
-    messages = drop_repeated(
-        tables.tick_messages(spark, tables_dir).select("topic", "partition", "offset", "arrival_ts")
-    )
     keyed = messages.withColumn("_block", F.floor(F.col("offset") / F.lit(block_offsets)).cast("long"))
     part = ["topic", "partition"]
     within = (
@@ -97,20 +91,57 @@ def out_of_order_messages(
     carried = block_max.select(
         *part, "_block", F.max("_block_max").over(earlier_blocks).alias("_carried")
     )
-    marked = (
+    return (
         keyed.withColumn("_within", F.max("arrival_ts").over(within))
         .join(carried, [*part, "_block"])
         .withColumn("_mark", F.greatest("_within", "_carried"))
     )
-    late = marked.where(F.col("arrival_ts") < F.col("_mark"))
+
+
+def out_of_order_messages(
+    spark: SparkSession, tables_dir: str, block_offsets: int = 100_000
+) -> DataFrame:
+    """Messages that arrived earlier than a message before them in the same partition."""
+    messages = drop_repeated(
+        tables.tick_messages(spark, tables_dir).select("topic", "partition", "offset", "arrival_ts")
+    )
+    late = with_high_water(messages, block_offsets).where(F.col("arrival_ts") < F.col("_mark"))
     return late.select(
-        *part,
+        "topic",
+        "partition",
         "offset",
         "arrival_ts",
         (F.unix_micros("_mark") - F.unix_micros("arrival_ts")).alias("lateness_us"),
     )
 
 
+def producer_fault_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages, bad ones, resends and late ones per producer named in the headers.
+
+    A message's producer is the last one its headers name, null if none. Late
+    messages arrived before an earlier one of their partition, whoever sent it.
+    Returns producer, message_count, bad_count, resend_count and late_count.
+    """
+    named = F.filter("headers", lambda h: h["key"] == "producer")
+    resent = F.exists("headers", lambda h: (h["key"] == "retry") & (h["value"] == "1"))
+    messages = tables.tick_messages(spark, tables_dir).select(
+        *MESSAGE_KEY, "arrival_ts", "value",
+        F.try_element_at(named, F.lit(-1))["value"].alias("producer"),
+        F.coalesce(resent, F.lit(False)).alias("resent"),
+    )
+    # Judged before copies are removed, so flags are shuffled instead of texts.
+    judged = with_decoded(messages).select(
+        *MESSAGE_KEY, "arrival_ts", "producer", "resent", F.col("reason").isNotNull().alias("bad")
+    )
+    marked = with_high_water(drop_repeated(judged))
+    return marked.groupBy("producer").agg(
+        F.count(F.lit(1)).alias("message_count"),
+        F.count_if("bad").alias("bad_count"),
+        F.count_if("resent").alias("resend_count"),
+        F.count_if(F.col("arrival_ts") < F.col("_mark")).alias("late_count"),
+    )
+
+
 def quarantine_bad_messages(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:

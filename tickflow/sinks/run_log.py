@@ -31,9 +31,13 @@ class RunLog:
         records = self._records(kind)
         return (records and records.agg(F.max("run")).first()[0]) or 0
 
+    def next_run(self) -> int:
+        """The number of the run that comes, or that stopped before it was done."""
+        return self._last_run("done") + 1
+
     def begin(self, plan: Callable[[], DataFrame]) -> tuple[int, DataFrame]:
         """The next run's number and plan; ``plan`` (never without rows) is asked only if none is recorded."""
-        run = self._last_run("done") + 1
+        run = self.next_run()
         path = f"{self.folder}/planned/run={run}"
         if self._last_run("planned") < run:
             # One file, so that a plan is recorded whole or not at all.
@@ -44,6 +48,11 @@ class RunLog:
         """Record that a run's output is complete; ``report`` has at least one row."""
         report.coalesce(1).write.mode("append").parquet(f"{self.folder}/done/run={run}")
 
+    def last_report(self) -> DataFrame | None:
+        """The report of the last finished run, or None before the first."""
+        reports = self.reports()
+        return reports and reports.where(F.col("run") == self._last_run("done")).drop("run")
+
     def reports(self) -> DataFrame | None:
         """Reports of all finished runs with their number in ``run``, or None before the first."""
         return self._records("done")

@@ -3,45 +3,61 @@
 Rows lie in slots of time, so a batch that changes some minutes reads those
 minutes and not the whole history, however late its rows are. Nothing is ever
 rewritten: current values come from adding up. A batch that is repeated after
-a stop writes its rows again; equal keys of one batch count once.
+a stop writes its rows again; a key counts once for each batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.time import epoch_second
 
 
+def slot_of(time: Column, seconds: int = 60) -> Column:
+    """Number of the slot of ``seconds`` that a time falls in."""
+    return F.floor(epoch_second(time) / F.lit(seconds))
+
+
 class TimeLog:
-    """Rows with the columns ``keys`` and ``values``, in slots of ``seconds`` of ``time_col`` (one of the keys)."""
+    """Rows with the columns ``keys`` and ``values``, stored by ``slot``, which depends on the keys alone."""
 
-    def __init__(self, folder: str, keys: list[str], values: dict[str, str], time_col: str, seconds: int = 60) -> None:
+    def __init__(self, folder: str, keys: list[str], values: dict[str, str], slot: Column, slot_name: str = "slot") -> None:
         """``values`` maps each value column to how it is put together: sum, min or max."""
-        self.folder, self.keys, self.values, self.time_col, self.seconds = folder, keys, values, time_col, seconds
-
-    def _slot(self) -> Column:
-        return F.floor(epoch_second(F.col(self.time_col)) / F.lit(self.seconds))
+        self.folder, self.keys, self.values, self.slot, self.slot_name = folder, keys, values, slot, slot_name
 
     def _together(self, rows: DataFrame) -> DataFrame:
-        once = rows.groupBy(*self.keys, "batch_id").agg(*[F.max(v).alias(v) for v in self.values])
+        # A repeated batch has seen as much as the first time, or more.
+        once = rows.groupBy(*self.keys, "batch_id").agg(
+            *[(F.min(v) if how == "min" else F.max(v)).alias(v) for v, how in self.values.items()]
+        )
         return once.groupBy(*self.keys).agg(*[getattr(F, how)(v).alias(v) for v, how in self.values.items()])
 
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Write a batch's rows, one per key."""
+        placed = rows.select(
+            *self.keys, *self.values, F.lit(batch_id).cast("long").alias("batch_id"), self.slot.alias(self.slot_name)
+        )
+        placed.write.mode("append").partitionBy(self.slot_name).parquet(self.folder)
+
+    def read(self, spark: SparkSession, slots: list | None = None) -> DataFrame:
+        """Current values of all keys, or of those in ``slots``."""
+        rows = spark.read.parquet(self.folder)
+        return self._together(rows if slots is None else rows.where(F.col(self.slot_name).isin(slots)))
+
     def add(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Write a batch's rows (one per key); returns the values of their keys before it and with it."""
-        spark = rows.sparkSession
-        placed = rows.select(*self.keys, *self.values, F.lit(batch_id).cast("long").alias("batch_id"), self._slot().alias("slot"))
-        placed = placed.persist()
+        """Write a batch's rows; returns the values of their keys before it and with it."""
+        rows = rows.persist()
         try:
-            placed.write.mode("append").partitionBy("slot").parquet(self.folder)
-            # As many slots as the batch touches minutes.
-            slots = [row["slot"] for row in placed.select("slot").distinct().collect()]
+            self.append(rows, batch_id)
+            # As many slots as the batch touches.
+            slots = [str(row[0]) for row in rows.select(self.slot).distinct().collect()]
         finally:
-            placed.unpersist()
+            rows.unpersist()
         if not slots:
             return rows, rows
-        there = spark.read.option("basePath", self.folder).parquet(*[f"{self.folder}/slot={s}" for s in slots])
+        paths = [f"{self.folder}/{self.slot_name}={s}" for s in slots]
+        there = rows.sparkSession.read.option("basePath", self.folder).parquet(*paths)
         same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys]
         touched = there.where(F.col("batch_id") == batch_id).select(*[F.col(k).alias(f"_{k}") for k in self.keys]).distinct()
         near = there.join(touched, same, "left_semi")

@@ -22,7 +22,7 @@ from tickflow.operators.ranking import top_k_per_group
 from tickflow.operators.windows import sliding_counts, sliding_sums
 from tickflow.schema import DECODED_COLUMNS, MESSAGE_KEY, TICK_FIELDS
 from tickflow.sinks.preview import preview, ranked_head
-from tickflow.sinks.time_log import TimeLog
+from tickflow.sinks.time_log import TimeLog, slot_of
 from tickflow.streaming.relay import dedupe_copies, write_batch
 
 # -- building blocks ---------------------------------------------------------
@@ -227,7 +227,7 @@ def start_window_volume(
     Messages count in their windows however late they arrive. A batch reads
     back only the minutes that it touches.
     """
-    log = TimeLog(f"{out}/added", ["symbol", "window_end"], {"volume_30s": "sum"}, "window_end")
+    log = TimeLog(f"{out}/added", ["symbol", "window_end"], {"volume_30s": "sum"}, slot_of(F.col("window_end")))
 
     def report(ticks: DataFrame, batch_id: int) -> None:
         added = sliding_sums(ticks, ["symbol"], {"volume_30s": F.col("volume")}, "arrival_ts", 30, 1)
@@ -251,9 +251,9 @@ def start_repeated_record_alerts(
     Counts of each record and window add up across batches, so it does not
     matter which batch brings which copy of a record, or how late.
     """
-    counts = TimeLog(f"{out}/counts", [*TICK_FIELDS, "window_end"], {"record_count": "sum"}, "window_end")
+    counts = TimeLog(f"{out}/counts", [*TICK_FIELDS, "window_end"], {"record_count": "sum"}, slot_of(F.col("window_end")))
     values = {"first_window_end": "min", "peak_count": "max"}
-    alerts = TimeLog(f"{out}/alerts", list(TICK_FIELDS), values, "last_trade_time", 3600)
+    alerts = TimeLog(f"{out}/alerts", list(TICK_FIELDS), values, slot_of(F.col("last_trade_time"), 3600))
 
     def report(ticks: DataFrame, batch_id: int) -> None:
         added = sliding_counts(ticks, list(TICK_FIELDS), "arrival_ts", length, slide, "record_count")
