@@ -56,6 +56,16 @@ def test_prices_follow_a_grown_input(spark, inputs, tmp_path):
     assert [price(before), price(before), price(after)] == ["999.99", "999.99", "100.5"]
 
 
+@pytest.mark.parametrize("offset", [20, 21, 22])
+def test_the_later_position_wins_among_equal_times(spark, inputs, tmp_path, offset):
+    """Whatever the input files are, a tick with the same arrival time and a higher offset is the latest."""
+    before, _ = inputs
+    later = [("t", 0, offset, at(31.5), None, message_text("APPL", "Apple", 1.25, 3, 39), None)]
+    after, table = write_tables(spark, str(tmp_path / "after"), later), str(tmp_path / "prices")
+    prices.latest_price_upsert(spark, before, table)
+    assert {r.row_key: r.price for r in prices.latest_price_upsert(spark, after, table).collect()}["APPL"] == "1.25"
+
+
 def test_a_write_that_stopped_part_way_is_completed(spark, tmp_path):
     rows = spark.createDataFrame([(1, None), (2, "b"), (None, "c")], "k int, v string")
     path = str(tmp_path / "rows")

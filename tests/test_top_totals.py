@@ -27,19 +27,19 @@ def brute_force(rows, k):
     return out
 
 
-def run(spark, rows, k, **params):
+def run(spark, rows, k):
     df = spark.createDataFrame(
         [(n, v, T0 + timedelta(seconds=s)) for n, v, s in rows], "name string, volume bigint, arrival_ts timestamp"
     )
     got = {}
-    for r in top_totals_per_second(df, k, **params).collect():
+    for r in top_totals_per_second(df, k).collect():
         second = int((r.batch_end - T0).total_seconds())
         got.setdefault(second, []).append((r["rank"], r.name, r.total_volume))
     return {s: sorted(v) for s, v in got.items()}
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_matches_brute_force_with_small_blocks(spark, seed):
+def test_matches_brute_force(spark, seed):
     rng = random.Random(seed)
     # Made-up feed: 40 names, a hot one, idle stretches, 600 seconds.
     names = [f"n{i}" for i in range(40)]
@@ -49,11 +49,11 @@ def test_matches_brute_force_with_small_blocks(spark, seed):
         second = rng.choice([rng.uniform(0, 200), rng.uniform(350, 600)])
         rows.append((name, rng.randint(5, 99999), second))
     expected = {s + 0: v for s, v in brute_force([(n, v, int(s)) for n, v, s in rows], 3).items()}
-    got = run(spark, rows, 3, min_block_seconds=7, max_blocks=1000)
+    got = run(spark, rows, 3)
     assert got == expected
 
 
-def test_negative_volumes_fall_back_to_exact_carry(spark):
+def test_totals_that_fall(spark):
     # Made-up ticks where a leader's total drops below an idle name's.
     rows = [("a", 100, 0), ("b", 50, 1), ("c", 40, 2), ("a", -90, 5), ("d", 1, 9)]
     assert run(spark, rows, 2) == brute_force(rows, 2)

@@ -9,6 +9,9 @@ would fall back to a sort-based aggregate for string columns).
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,6 +87,27 @@ def bad_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     return bad.distinct() if dedupe else bad
 
 
+@contextmanager
+def judged_messages(messages: DataFrame, fields: Sequence[str] = TICK_FIELDS) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Good ticks with some of their ``fields``, and bad messages, of one decoding pass, for jobs that write both.
+
+    The judged rows are held in the executors' memory and disks while the
+    context is open. Copies are removed after judging, so only bad messages keep
+    their text in the shuffle.
+    """
+    bad = F.col("reason").isNotNull()
+    decoded = with_decoded(messages.select(*MESSAGE_KEY, "arrival_ts", "value"))
+    judged = decoded.select(*MESSAGE_KEY, "arrival_ts", *fields, F.when(bad, F.col("value")).alias("value"), "reason")
+    judged = judged.distinct().persist()
+    try:
+        yield (
+            judged.where(~bad).select(*MESSAGE_KEY, "arrival_ts", *fields),
+            judged.where(bad).select(*MESSAGE_KEY, "arrival_ts", "value", "reason"),
+        )
+    finally:
+        judged.unpersist()
+
+
 def message_quality(messages: DataFrame) -> DataFrame:
     """One row per message: topic, partition, offset, arrival_ts and ``good``.
 

@@ -203,13 +203,16 @@ def land_typed_ticks(
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in MESSAGE_KEY]), F.lit(files_per_hour))
     decoded = with_arrival_partitions(with_decoded(messages)).withColumn("_salt", salt)
     hour = ("arrival_date", "arrival_hour")
-    spread = decoded.repartition(*hour, "_salt")
+    spread = decoded.repartition(*hour, "_salt").persist()
     good = spread.where(F.col("reason").isNull()).select(*DECODED_COLUMNS, *hour, "_salt").distinct()
     bad = spread.where(F.col("reason").isNotNull()).select(
         *MESSAGE_KEY, "arrival_ts", "value", "reason", *hour, "_salt"
     ).distinct()
-    for rows, name in ((good, "ticks"), (bad, "quarantine")):
-        write_missing(rows.drop("_salt"), f"{output_dir}/{name}", [*hour, *MESSAGE_KEY], hour)
+    try:
+        for rows, name in ((good, "ticks"), (bad, "quarantine")):
+            write_missing(rows.drop("_salt"), f"{output_dir}/{name}", [*hour, *MESSAGE_KEY], hour)
+    finally:
+        spread.unpersist()
     return spark.read.parquet(f"{output_dir}/ticks").select(*DECODED_COLUMNS, *hour)
 
 

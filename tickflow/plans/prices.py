@@ -12,7 +12,7 @@ from tickflow.schema import MESSAGE_KEY
 from tickflow.sinks.keyed_table import PriceTable
 from tickflow.sources import tables
 from tickflow.sources.storage import input_fingerprint, run_dir, write_missing
-from tickflow.operators.decode import bad_messages, good_ticks
+from tickflow.operators.decode import judged_messages
 from tickflow.streaming.prices import first_prices, last_prices, start_price_writer
 
 
@@ -65,12 +65,12 @@ def _write_from_table(spark: SparkSession, tables_dir: str, table: PriceTable, j
     """
     messages = tables.tick_messages(spark, tables_dir)
     writer = f"{job}-{input_fingerprint(messages)}"
-    write_missing(bad_messages(messages), f"{table.path}/_quarantine/{job}-records", list(MESSAGE_KEY))
-    good = good_ticks(messages)
-    if latest:
-        table.upsert(last_prices(good), writer, 0)
-    else:
-        table.insert_if_absent(first_prices(good), writer, 0)
+    with judged_messages(messages, ["symbol", "price"]) as (good, bad):
+        write_missing(bad, f"{table.path}/_quarantine/{job}-records", list(MESSAGE_KEY))
+        if latest:
+            table.upsert(last_prices(good), writer, 0)
+        else:
+            table.insert_if_absent(first_prices(good), writer, 0)
 
 
 def store_first_prices(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.arithmetic import wrap_int32
@@ -12,6 +12,10 @@ from tickflow.plans.inputs import decoded_ticks, landed_ticks
 from tickflow.sources.storage import cut_lineage
 
 
+# Ranges of 2**6 seconds, about a minute.
+MINUTE_LEVEL = 6
+
+
 def running_volume_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total traded volume per company name over the whole feed, ranked largest first.
 
@@ -64,120 +68,73 @@ def session_summary_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def running_volume_top_ten_per_second(
-    spark: SparkSession,
-    tables_dir: str,
-    k: int = 10,
-    max_blocks: int = 20_000,
-    min_block_seconds: int = 60,
-) -> DataFrame:
+def running_volume_top_ten_per_second(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """After each one-second batch, the ``k`` names with the largest volume so far.
 
     Batches are every second from the first good tick's second to the last's,
     idle seconds included; totals never expire.
     """
-    ticks = decoded_ticks(spark, tables_dir).select("name", "volume", "arrival_ts")
-    return top_totals_per_second(ticks, k, max_blocks, min_block_seconds)
+    return top_totals_per_second(decoded_ticks(spark, tables_dir).select("name", "volume", "arrival_ts"), k)
+
 
+def _ranges_within(first: Column, end: Column) -> Column:
+    """The fewest aligned ranges of power-of-two length that make up [first, end): structs of level and index.
 
-def ascending_range(first, last):
-    """Integers ``first..last`` as an array; empty when ``first > last``."""
-    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+    There are two at most for each level, one from either side.
+    """
+    levels = F.sequence(F.lit(0), F.floor(F.log2(end - first)).cast("int"))
+
+    def at_level(level: Column) -> Column:
+        size = F.pow(F.lit(2), level).cast("long")
+        left, right = F.ceil(first / size), F.floor(end / size)
+        inner = left + left % 2
+        ends = F.array(
+            F.when((left % 2 == 1) & (left < right), left), F.when((right % 2 == 1) & (inner < right), right - 1)
+        )
+        return F.transform(F.filter(ends, lambda i: i.isNotNull()), lambda i: F.struct(level.alias("level"), i.alias("index")))
 
+    return F.flatten(F.transform(levels, at_level))
 
-def top_totals_per_second(
-    ticks: DataFrame, k: int = 10, max_blocks: int = 20_000, min_block_seconds: int = 60
-) -> DataFrame:
+
+def top_totals_per_second(ticks: DataFrame, k: int = 10) -> DataFrame:
     """Per second of arrival, the ``k`` names with the largest running total of volume.
 
-    Carrying every name forward through every second would cost names x
-    seconds rows. Totals never decrease (volumes are not negative), so the
-    top ``k`` at second S is drawn from the top ``k`` at the start of S's
-    block plus the names updated in the block up to S, and a name whose
-    total is below the block's starting ``k``-th total can be ignored for
-    the whole block. The job therefore carries names forward only per block
-    (``names x blocks`` rows), and per second only the few names near the
-    top. Blocks are at least ``min_block_seconds`` long and there are at
-    most ``max_blocks`` of them. If any volume is negative the totals are
-    carried per second instead, which is exact for any sign.
+    A name's total holds from one of its ticks to the next. That span is cut into
+    aligned ranges of power-of-two length, and each range keeps its ``k``
+    largest totals: a name outside them is outside the top ``k`` at every second
+    of the range. A second then only looks at the ranges that hold it. Long
+    ranges are first brought down to minutes, so idle names are not repeated
+    every second. Volumes may have any sign.
     """
     spark = ticks.sparkSession
     panes = cut_lineage(
-        ticks.groupBy("name", epoch_second(F.col("arrival_ts")).alias("_sec")).agg(
-            F.sum("volume").alias("_v")
-        )
+        ticks.groupBy("name", epoch_second(F.col("arrival_ts")).alias("_sec")).agg(F.sum("volume").alias("_v"))
     )
-    stats = panes.agg(
-        F.min("_sec").alias("lo"), F.max("_sec").alias("hi"), F.min("_v").alias("least")
-    ).first()
-    schema = "batch_end timestamp, rank int, name string, total_volume bigint"
-    if stats is None or stats["lo"] is None:
-        return spark.createDataFrame([], schema)
-    lo, hi = stats["lo"], stats["hi"]
-    monotone = stats["least"] >= 0
-    block = max(min_block_seconds, -(-(hi - lo + 1) // max_blocks)) if monotone else 1
-
+    first, last = panes.agg(F.min("_sec"), F.max("_sec")).first()
+    if first is None:
+        return spark.createDataFrame([], "batch_end timestamp, rank int, name string, total_volume bigint")
+    seconds = last - first + 1
     order = [F.col("total_volume").desc(), F.col("name").asc()]
-    blocked = panes.withColumn("_b", F.floor(F.col("_sec") / F.lit(block)).cast("long"))
-
-    # Running total of each name at the end of each of its active blocks.
-    # One row per name and active block; it feeds three branches, so it is
-    # materialised once.
-    per_name = Window.partitionBy("name").orderBy("_b")
-    block_totals = cut_lineage(
-        blocked.groupBy("name", "_b")
-        .agg(F.sum("_v").alias("_bv"))
-        .withColumn("_cum_end", F.sum("_bv").over(per_name.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_next_b", F.lead("_b").over(per_name))
-    )
-    last_block = hi // block
-    # State at the start of every later block, until the name is active again.
-    boundary = block_totals.select(
+    per_name = Window.partitionBy("name").orderBy("_sec")
+    spans = panes.select(
         "name",
-        F.col("_cum_end").alias("total_volume"),
-        F.explode(
-            ascending_range(F.col("_b") + 1, F.coalesce(F.col("_next_b"), F.lit(last_block)))
-        ).alias("_bb"),
-    )
-    if monotone:
-        boundary_top = top_k_per_group(boundary, ["_bb"], order, k, "_r").drop("_r")
-        floor_per_block = boundary_top.groupBy("_bb").agg(
-            F.when(F.count(F.lit(1)) >= k, F.min("total_volume")).alias("_floor")
-        )
-    else:
-        boundary_top = boundary
-        floor_per_block = boundary.groupBy("_bb").agg(F.lit(None).cast("long").alias("_floor"))
-
-    # Running total of each name at each second it traded.
-    within = Window.partitionBy("name", "_b").orderBy("_sec")
-    updates = (
-        blocked.join(block_totals.select("name", "_b", "_cum_end", "_bv"), ["name", "_b"])
-        .withColumn(
-            "total_volume",
-            F.col("_cum_end") - F.col("_bv")
-            + F.sum("_v").over(within.rowsBetween(Window.unboundedPreceding, 0)),
-        )
-        .withColumn("_until", F.coalesce(F.lead("_sec").over(within) - 1, (F.col("_b") + 1) * block - 1))
-        .join(floor_per_block.withColumnRenamed("_bb", "_b"), "_b", "left")
-        .where(F.col("_floor").isNull() | (F.col("total_volume") >= F.col("_floor")))
-    )
-    block_last_second = F.least((F.col("_bb") + 1) * F.lit(block) - 1, F.lit(hi))
-    carried = boundary_top.select(
-        "name",
-        "total_volume",
-        F.lit(-1).cast("long").alias("_u"),
-        F.explode(F.sequence(F.col("_bb") * F.lit(block), block_last_second)).alias("_s"),
-    )
-    fresh = updates.select(
-        "name",
-        "total_volume",
-        F.col("_sec").alias("_u"),
-        F.explode(F.sequence(F.col("_sec"), F.least(F.col("_until"), F.lit(hi)))).alias("_s"),
-    )
-    current = carried.unionByName(fresh).groupBy("_s", "name").agg(
-        F.max_by("total_volume", "_u").alias("total_volume")
+        F.sum("_v").over(per_name.rowsBetween(Window.unboundedPreceding, 0)).cast("long").alias("total_volume"),
+        (F.col("_sec") - first).alias("_from"),
+        F.coalesce(F.lead("_sec").over(per_name) - first, F.lit(seconds)).alias("_end"),
     )
-    ranked = top_k_per_group(current, ["_s"], order, k)
+    ranges = spans.select("name", "total_volume", F.inline(_ranges_within(F.col("_from"), F.col("_end"))))
+    best = top_k_per_group(ranges, ["level", "index"], order, k, "_r").drop("_r")
+
+    def brought_down(rows: DataFrame, level: int) -> DataFrame:
+        """Repeat each range's rows for the ranges of a lower level inside it, and keep ``k`` in each."""
+        parts = F.pow(F.lit(2), F.col("level") - level).cast("long")
+        inside = F.explode(F.sequence(F.col("index") * parts, (F.col("index") + 1) * parts - 1))
+        repeated = rows.select("name", "total_volume", F.lit(level).alias("level"), inside.alias("index"))
+        return top_k_per_group(repeated, ["index"], order, k)
+
+    best = cut_lineage(best)
+    minutes = brought_down(best.where(F.col("level") > MINUTE_LEVEL), MINUTE_LEVEL).drop("rank")
+    ranked = brought_down(best.where(F.col("level") <= MINUTE_LEVEL).unionByName(minutes), 0)
     return ranked.select(
-        F.timestamp_seconds(F.col("_s") + 1).alias("batch_end"), "rank", "name", "total_volume"
+        F.timestamp_seconds(F.col("index") + first + 1).alias("batch_end"), "rank", "name", "total_volume"
     )

@@ -7,7 +7,8 @@ write appends cells, and reading resolves each key's cells in order.
 * ``put_if_absent`` sets the cell only if it is absent at that point.
 
 The cells that a table was created with come before all others, whatever their
-times; the rest are ordered by (cell_ts, writer, batch). Writes append to
+times; the rest are ordered by (cell_ts, position, writer, batch), where the
+position of the message that set a cell tells cells of the same time apart. Writes append to
 ``cells/writer=<w>/batch=<b>`` the cells that the folder lacks, so replaying a
 batch completes it or adds nothing, and no file is ever removed; independent
 writers never touch each other's files. Concurrent first-wins writers may
@@ -22,11 +23,14 @@ from pyspark.sql.utils import AnalysisException
 
 from tickflow.sources.storage import write_missing
 
-CELL_SCHEMA = "row_key string, price string, cell_ts timestamp, op string"
+POSITION = "struct<topic:string,partition:int,offset:bigint>"
 INITIAL_WRITER = "initial"
 PUT = "put"
 PUT_IF_ABSENT = "put_if_absent"
 
+# What a key's cells are replayed by.
+ORDER = ("written_later", "cell_ts", "position", "writer", "batch")
+
 
 class PriceTable:
     """Keyed table (row_key -> price text) under ``path``."""
@@ -54,7 +58,9 @@ class PriceTable:
         self._write(initial.withColumn("op", F.lit(PUT)), INITIAL_WRITER, 0)
 
     def _write(self, cells: DataFrame, writer: str, batch: int) -> None:
-        write_missing(cells.select("row_key", "price", "cell_ts", "op"), f"{self.cells_path}/writer={writer}/batch={batch}")
+        if "position" not in cells.columns:
+            cells = cells.withColumn("position", F.lit(None).cast(POSITION))
+        write_missing(cells.select("row_key", "price", "cell_ts", "position", "op"), f"{self.cells_path}/writer={writer}/batch={batch}")
 
     def cells(self) -> DataFrame:
         return self.spark.read.parquet(self.cells_path)
@@ -68,7 +74,7 @@ class PriceTable:
     # -- writing -----------------------------------------------------------
 
     def insert_if_absent(self, candidates: DataFrame, writer: str, batch: int) -> None:
-        """Insert (row_key, price, cell_ts) where the key has no price, one cell per key.
+        """Insert (row_key, price, cell_ts and, if known, position) where the key has no price, one cell per key.
 
         Keys that already hold a price are skipped before writing.
         """
@@ -77,7 +83,7 @@ class PriceTable:
         self._write(fresh.withColumn("op", F.lit(PUT_IF_ABSENT)), writer, batch)
 
     def upsert(self, updates: DataFrame, writer: str, batch: int) -> None:
-        """Set (row_key, price, cell_ts) for each key, inserting missing keys."""
+        """Set (row_key, price, cell_ts and, if known, position) for each key, inserting missing keys."""
         self._write(updates.withColumn("op", F.lit(PUT)), writer, batch)
 
 
@@ -85,14 +91,14 @@ def resolve_cells(cells: DataFrame) -> DataFrame:
     """Replay each key's cells in order: the last put wins, unless its price is null,
     in which case the first non-null put_if_absent after it wins."""
     cells = cells.withColumn("written_later", F.col("writer") != INITIAL_WRITER)
-    order = [F.col("written_later"), F.col("cell_ts"), F.col("writer"), F.col("batch")]
+    order = [F.col(c) for c in ORDER]
     last_put = cells.groupBy("row_key").agg(
         F.max(F.when(F.col("op") == F.lit(PUT), F.struct(*order, F.col("price")))).alias("_lp")
     )
     after = cells.join(last_put, "row_key").where(
         (F.col("op") == F.lit(PUT_IF_ABSENT))
         & F.col("price").isNotNull()
-        & (F.col("_lp").isNull() | (F.struct(*order) > F.struct("_lp.written_later", "_lp.cell_ts", "_lp.writer", "_lp.batch")))
+        & (F.col("_lp").isNull() | (F.struct(*order) > F.struct(*[f"_lp.{c}" for c in ORDER])))
     )
     first_insert = after.groupBy("row_key").agg(F.min(F.struct(*order, F.col("price"))).alias("_fi"))
     return last_put.join(first_insert, "row_key", "left").select(

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.sources.storage import stored
+
 
 class RunLog:
     """Plans and reports of runs, stored as small tables in ``folder``."""
@@ -22,10 +23,7 @@ class RunLog:
         self.spark, self.folder = spark, folder
 
     def _records(self, kind: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.folder}/{kind}")
-        except AnalysisException:
-            return None
+        return stored(self.spark, f"{self.folder}/{kind}")
 
     def _last_run(self, kind: str) -> int:
         records = self._records(kind)

@@ -56,14 +56,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def has_rows(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a readable Parquet dataset with at least one row."""
+def stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None if no write to it was ever completed."""
     from pyspark.errors import AnalysisException
 
     try:
-        return not spark.read.parquet(path).isEmpty()
+        return spark.read.parquet(path)
     except AnalysisException:
-        return False
+        return None
+
+
+def has_rows(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a readable Parquet dataset with at least one row."""
+    there = stored(spark, path)
+    return there is not None and not there.isEmpty()
 
 
 def write_missing(
@@ -74,12 +80,17 @@ def write_missing(
     ``keys`` (by default all columns) tell rows apart and must be unique in
     ``df``; nulls equal each other. Repeating a write adds nothing, one that
     stopped part-way gets what it lacks, and a larger input adds its new rows.
-    With the columns of ``partition_by`` among the keys, only those partitions
-    are read back.
+    With the columns of ``partition_by`` (not null) among the keys, only the folders
+    of their values in ``df`` are read back.
     """
     keys = keys or df.columns
-    if has_rows(df.sparkSession, path):
-        there = df.sparkSession.read.parquet(path).select(*[F.col(k).alias(f"_there_{i}") for i, k in enumerate(keys)])
+    earlier = stored(df.sparkSession, path)
+    if earlier is not None:
+        for column in partition_by:
+            # Plain values, since a join does not prune folders.
+            values = [row[0] for row in df.select(column).distinct().collect()]
+            earlier = earlier.where(F.col(column).isin(values))
+        there = earlier.select(*[F.col(k).alias(f"_there_{i}") for i, k in enumerate(keys)])
         same = [F.col(k).eqNullSafe(F.col(f"_there_{i}")) for i, k in enumerate(keys)]
         df = df.join(there, reduce(and_, same), "left_anti")
     df.write.mode("append").partitionBy(*partition_by).parquet(path)

@@ -23,6 +23,7 @@ def first_prices(ticks: DataFrame) -> DataFrame:
         F.col("symbol").alias("row_key"),
         float_text(F.col("_t.price")).alias("price"),
         F.col("_t.arrival_ts").alias("cell_ts"),
+        F.struct("_t.topic", "_t.partition", "_t.offset").alias("position"),
     )
 
 
@@ -35,6 +36,7 @@ def last_prices(ticks: DataFrame) -> DataFrame:
         F.col("symbol").alias("row_key"),
         float_text(F.col("_t.price")).alias("price"),
         F.col("_t.arrival_ts").alias("cell_ts"),
+        F.struct("_t.topic", "_t.partition", "_t.offset").alias("position"),
     )
 
 
