@@ -40,8 +40,8 @@ def test_lines_within_one_word_edit_go(spark):
     ]
     docs = spark.createDataFrame([(i, t, i, "x") for i, t in enumerate(texts)], "doc_id long, text string, kept int, row string")
     found = {r.doc_id: r for r in drop_repeated_lines(docs, removed_column="removed").collect()}
-    kept = {0, 6, 7, 9, 10, 11}
-    # Two edits from the first line, but one from the third.
+    # Number 5 is two edits from the first line; the one that it is near to goes itself.
+    kept = {0, 5, 6, 7, 9, 10, 11}
     assert {i for i, r in found.items() if r.removed == 0} == kept
     assert all(found[i].text == texts[i] and found[i].kept == i for i in kept)
     assert drop_repeated_lines(docs.where("false")).columns == docs.columns
@@ -89,3 +89,28 @@ def test_near_vectors_equal_brute_force(spark):
     for i, row in found.items():
         assert row.component_id == expected[i] and row.kept == (expected[i] == i)
         assert row.n_links == sum(i in pair for pair in pairs)
+
+
+def test_a_line_goes_only_if_a_near_line_stays(spark):
+    """Made-up lines against deciding one after another: chains of edits, insertions, groups that differ in one place."""
+    rng = random.Random(4)
+    lines = [[f"w{j}" if j >= i else f"v{j}" for j in range(12)] for i in range(13)]
+    for _ in range(150):
+        line = [rng.choice("ab") for _ in range(rng.randint(4, 8))]
+        lines.append(line + ["tail", "of", "line"] * rng.randint(0, 1))
+    lines += [["page", str(i), "of", "the", "big", "book"] for i in range(60)]
+
+    def near(one, other):
+        if len(one) == len(other):
+            return one == other or (sum(a != b for a, b in zip(one, other)) == 1 and len(one) >= 5)
+        short, long = sorted((one, other), key=len)
+        return len(long) == len(short) + 1 and len(short) >= 5 and any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+
+    kept: list[tuple[int, list[str]]] = []
+    for place, line in enumerate(lines):
+        if not any(near(line, other) for _, other in kept):
+            kept.append((place, line))
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    found = {r.doc_id for r in drop_repeated_lines(docs).where("text != ''").collect()}
+    assert found == {place for place, _ in kept}
+    assert {0, 2, 4, 12} <= found

@@ -5,7 +5,8 @@ out. Two lines are one substitution apart when they have as many words and
 agree after the word at the same place is left out of both; they are one
 insertion apart when one of them equals a variant of the other. So variants are
 hashed together with what makes the distance certain (the place and the number
-of words), equal keys are joined, and the earliest line of each group stays.
+of words), and equal keys are joined. A line goes if an earlier line that stays
+is that near, so what goes always has a near copy left.
 
 Only lines that can have a partner send out variants: of two lines one edit
 apart, either the first or the second half of their words is the same. The
@@ -17,11 +18,12 @@ but changes no result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.bit_maps import bit_map, is_marked
@@ -134,25 +136,58 @@ def _flags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(flags, pa.list_(pa.bool_()))], ["doc_id", "kept"])
 
 
-def _later_than_a_neighbour(rows: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Places of lines that have an earlier line within one word edit."""
+def _meetings(rows: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Variants that meet those of other lines: key, kind and place of the line."""
     halves = distinct.select("first", "h1", F.explode(F.array("k1", "k2", "k3", "k4")).alias("key")).where("key IS NOT NULL")
     shared = halves.groupBy("key").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low < high")
     spots = halves.join(shared.select("key"), "key", "left_semi").select("first.spot")
     marked = rows.sparkSession.sparkContext.broadcast(bit_map(spots))
 
     variants = rows.mapInArrow(lambda b: _variants(b, marked.value), "key long, kind int, doc_id long, line long")
-    variants = variants.select("key", "kind", F.struct("doc_id", "line").alias("place"))
-    least = lambda kind: F.min(F.when(F.col("kind") == kind, F.col("place")))
-    met = variants.groupBy("key").agg(least(0).alias("same"), least(1).alias("longer"), least(2).alias("whole"), F.count("*").alias("n"))
-    earliest = F.when(F.col("kind") == 0, F.col("same")).when(F.col("kind") == 1, F.col("whole")).otherwise(F.col("longer"))
-    return variants.join(met.where("n > 1"), "key").where(F.col("place") > earliest).select("place.*").distinct()
+    # Dealt by key once, for the groups and for their members.
+    variants = variants.select("key", "kind", F.struct("doc_id", "line").alias("place")).repartition("key")
+    last = lambda kind: F.max(F.when(F.col("kind") == kind, F.col("place")))
+    first = F.min(F.when(F.col("kind") == 0, F.col("place")))
+    groups = variants.groupBy("key").agg(first.alias("first"), *[last(k).alias(f"last_{k}") for k in range(3)])
+    groups = groups.where("first < last_0 OR (last_1 IS NOT NULL AND last_2 IS NOT NULL)").select("key")
+    meetings = cut_lineage(variants.join(groups, "key", "left_semi"))
+    marked.destroy()
+    return meetings
+
+
+def _near_a_kept_line(meetings: DataFrame) -> DataFrame:
+    """Places of lines that have an earlier line within one word edit which itself stays.
+
+    A line stays once none of the lines before it that it meets is left, and goes
+    once one of them stays. Every round decides all lines that can be told so
+    far; in a group of lines that all meet, that is the whole group in two rounds.
+    """
+    rows, gone = meetings.withColumn("stays", F.lit(False)), []
+    while True:
+        # A longer line's variant (1) meets whole lines (2); lines with a word replaced (0) meet each other.
+        least = lambda kind, which: F.min(F.when((F.col("kind") == kind) & which, F.col("place")))
+        met = rows.groupBy("key").agg(
+            *[least(k, F.lit(True)).alias(f"any_{k}") for k in range(3)], *[least(k, F.col("stays")).alias(f"kept_{k}") for k in range(3)]
+        )
+
+        def before(name: str) -> Column:
+            other = F.when(F.col("kind") == 0, F.col(f"{name}_0")).when(F.col("kind") == 1, F.col(f"{name}_2")).otherwise(F.col(f"{name}_1"))
+            return F.max(F.coalesce(other < F.col("place"), F.lit(False)))
+
+        told = cut_lineage(
+            rows.join(met, "key").groupBy("place").agg(before("any").alias("waits"), before("kept").alias("goes"), F.max("stays").alias("stayed"))
+        )
+        gone.append(told.where("goes").select("place.*"))
+        if told.where("waits AND NOT goes AND NOT stayed").isEmpty() and told.where("NOT waits AND NOT stayed").isEmpty():
+            return reduce(DataFrame.union, gone)
+        left = told.where("NOT goes").select("place", (~F.col("waits")).alias("stays"))
+        rows = cut_lineage(rows.drop("stays").join(left, "place"))
 
 
 def drop_repeated_lines(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", removed_column: str | None = None
 ) -> DataFrame:
-    """Remove every line that repeats an earlier one, exactly or (from five words on) within one word edit.
+    """Remove every line that repeats an earlier one that stays, exactly or (from five words on) within one word edit.
 
     Earlier is by document id, then by place in the text; upper and lower case
     and the amount of white space between words make no difference. The result
@@ -171,7 +206,7 @@ def drop_repeated_lines(
             F.min(F.struct("doc_id", "line", "spot")).alias("first"), *[F.min(k).alias(k) for k in ("k1", "k2", "k3", "k4")]
         )
     )
-    later = _later_than_a_neighbour(rows, distinct)
+    later = _near_a_kept_line(_meetings(rows, distinct))
     kept = (
         distinct.select("first.doc_id", "first.line")
         .join(later, ["doc_id", "line"], "left_anti")

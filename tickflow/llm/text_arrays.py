@@ -30,17 +30,23 @@ def mix(x: np.ndarray) -> np.ndarray:
         return x ^ (x >> _U(31))
 
 
-@cache
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first 2**bits powers of the hash base and of its inverse, modulo 2**64."""
-    inverse = _U(pow(int(_BASE), -1, 1 << 64))
-    tables = []
-    with np.errstate(over="ignore"):
-        for base in (_BASE, inverse):
-            table = np.full(1 << bits, base, dtype=np.uint64)
-            table[0] = 1
-            tables.append(np.multiply.accumulate(table))
-    return tables[0], tables[1]
+_tables: list[np.ndarray] = []
+
+
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least the first ``count`` powers of the hash base and of its inverse, modulo 2**64.
+
+    A worker keeps one pair of tables, as long as its longest text so far needed.
+    """
+    if not _tables or len(_tables[0]) < count:
+        size = 1 << max(12, int(count - 1).bit_length())
+        _tables.clear()
+        with np.errstate(over="ignore"):
+            for base in (_BASE, _U(pow(int(_BASE), -1, 1 << 64))):
+                table = np.full(size, base, dtype=np.uint64)
+                table[0] = 1
+                _tables.append(np.multiply.accumulate(table, out=table))
+    return _tables[0], _tables[1]
 
 
 def span_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -49,7 +55,7 @@ def span_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     The sum of two spans put together is the first sum plus the second times
     ``power`` of the first one's length.
     """
-    powers, inverses = _powers(max(12, int(len(values)).bit_length()))
+    powers, inverses = _powers(len(values) + 1)
     total = np.zeros(len(values) + 1, dtype=np.uint64)
     with np.errstate(over="ignore"):
         np.cumsum(values * powers[: len(values)], out=total[1:])
@@ -58,7 +64,7 @@ def span_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 def power(lengths: np.ndarray) -> np.ndarray:
     """The hash base to the power of each length."""
-    return _powers(max(12, int(lengths.max(initial=0)).bit_length()))[0][lengths]
+    return _powers(int(lengths.max(initial=0)) + 1)[0][lengths]
 
 
 def power_of(length: int) -> np.uint64:
