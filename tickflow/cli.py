@@ -5,7 +5,7 @@
 OUTPUT must not exist yet.
 
 JOB is a job name such as ``join_recent_ticks_to_symbol_volume``; the job's
-module is found among ``tickflow.plans``.
+module is found among ``tickflow.plans`` and the stream replays.
 """
 
 from __future__ import annotations
@@ -24,6 +24,10 @@ MODULES = (
     "tickflow.plans.codec",
     "tickflow.plans.quality",
     "tickflow.plans.sketches",
+    "tickflow.plans.trades",
+    "tickflow.plans.live_prices",
+    "tickflow.plans.backlog",
+    "tickflow.streaming.replay",
 )
 
 
