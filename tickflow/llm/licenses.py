@@ -149,16 +149,23 @@ def own_licenses(files: DataFrame, threshold: float, text_threshold: float) -> D
         F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"), F.count_if("needed").alias("needs")
     )
     # The templates are a fixed list.
-    templates = F.broadcast(cut_lineage(templates.join(lengths, "notice").withColumn("weight", F.col("weight") / F.col("length")).drop("length")))
+    templates = templates.join(lengths, "notice").withColumn("weight", F.col("weight") / F.col("length"))
+    templates = templates.groupBy("term", "full").agg(F.collect_list(F.struct("license", "notice", "needs", "weight", "needed")).alias("notices"))
+    templates = F.broadcast(cut_lineage(templates))
 
     terms = passages(files).select("doc_id", "passage", "full", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0)).alias("term"))
     counts = terms.where(~F.col("term").isin(*STOP_TERMS)).groupBy("doc_id", "passage", "full", "term").agg(F.count("*").alias("n"))
     weighted = counts.join(found, "term", "left").select("doc_id", "passage", "full", "term", value.alias("value"))
-    norms = weighted.groupBy("doc_id", "passage").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
-    products = weighted.join(templates, ["term", "full"]).groupBy("doc_id", "passage", "full", "license", "notice", "needs").agg(
+    # A passage's product with itself, under no notice, is its squared length; so its terms are summed once for both.
+    itself = F.array(F.struct(*[F.lit(None).alias(c) for c in ("license", "notice", "needs")], F.col("value").alias("weight"), F.lit(False).alias("needed")))
+    partners = F.when(F.col("notices").isNull(), itself).otherwise(F.concat(itself, "notices"))
+    products = weighted.join(templates, ["term", "full"], "left").select("doc_id", "passage", "full", "value", F.inline(partners))
+    products = products.groupBy("doc_id", "passage", "full", "license", "notice", "needs").agg(
         F.sum(F.col("value") * F.col("weight")).alias("product"), F.count_if("needed").alias("held")
     )
-    scores = products.where("held = needs").join(norms, ["doc_id", "passage"])
+    products = cut_lineage(products.where("notice IS NULL OR held = needs"))
+    norms = products.where("notice IS NULL").select("doc_id", "passage", F.sqrt("product").alias("norm"))
+    scores = products.where("notice IS NOT NULL").join(norms, ["doc_id", "passage"])
     scores = scores.select("doc_id", "license", F.least(F.col("product") / F.col("norm"), F.lit(1.0)).alias("score"), F.when(F.col("full"), 1).otherwise(2).alias("rank"))
     scores = scores.where(F.col("score") >= F.when(F.col("rank") == 1, text_threshold).otherwise(threshold))
 
