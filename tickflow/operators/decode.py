@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.json_codec import (
@@ -120,6 +120,43 @@ def message_quality(messages: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def with_object_fields(messages: DataFrame) -> DataFrame:
+    """Replace ``value`` by ``fields``: the names and value types at the top level of its JSON object.
+
+    Types are string, integer (written without point and exponent), decimal,
+    boolean, null, array and object. A name that occurs twice is listed with both
+    types; the list is sorted. Null unless the text is one complete JSON object;
+    one with an inner object that repeats a name cannot be read either. Every step
+    has a projection of its own, so that a text is parsed once.
+    """
+    rest = [c for c in messages.columns if c != "value"]
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # As in parse_json, a second element shows that the text was one value.
+    marked = messages.withColumn("_mark", F.xxhash64("value").cast("string"))
+    marked = marked.select(*rest, "_mark", F.concat(F.lit("["), "value", F.lit(',{"'), "_mark", F.lit('":0}]')).alias("_pair"))
+    parsed = marked.withColumn("_maps", F.from_json("_pair", "array<map<string,variant>>", strict))
+    kind = lambda entry: F.struct(entry["key"].alias("field_name"), F.schema_of_variant(entry["value"]).alias("kind"))
+    whole = (F.size("_maps") == 2) & (F.map_keys(F.get("_maps", F.lit(1)))[0] == F.col("_mark"))
+    kinds = parsed.select(*rest, "_pair", F.when(whole, F.transform(F.map_entries(F.get("_maps", F.lit(0))), kind)).alias("_kinds"))
+    # Only the text of a number beyond 64 bits tells how it was written.
+    large = lambda field: field["kind"].rlike(r"^(DOUBLE|DECIMAL\((19|[23][0-9]),0\))$")
+    texts = F.map_values(F.get(F.from_json("_pair", "array<map<string,string>>", strict), F.lit(0)))
+    read = F.struct("_kinds", F.when(F.exists("_kinds", large), texts).alias("_texts"))
+    # Spark moves neither filters nor projections past a generator, and so never parses again.
+    written = kinds.select(*rest, F.inline(F.array(read)))
+
+    def named(field: Column, place: Column) -> Column:
+        value_type = (
+            F.when(large(field), F.when(F.get("_texts", place).rlike("^-?[0-9]+$"), "integer").otherwise("decimal"))
+            .when(field["kind"] == "BIGINT", "integer")
+            .when(field["kind"] == "VOID", "null")
+            .otherwise(F.lower(F.regexp_extract(field["kind"], "^[A-Z]+", 0)))
+        )
+        return F.struct(field["field_name"], value_type.alias("value_type"))
+
+    return written.select(*rest, F.array_sort(F.array_distinct(F.transform("_kinds", named))).alias("fields"))
+
+
 def validate_messages(messages: DataFrame) -> DataFrame:
     """Per topic: raw rows, distinct messages, good and bad messages and distinct texts."""
     per_message = (

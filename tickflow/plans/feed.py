@@ -15,6 +15,7 @@ from tickflow.operators.decode import (
     message_quality,
     validate_messages,
     with_decoded,
+    with_object_fields,
 )
 from tickflow.schema import DECODED_COLUMNS, MESSAGE_KEY
 from tickflow.sources import tables
@@ -235,3 +236,22 @@ def late_message_share_by_partition(spark: SparkSession, tables_dir: str) -> Dat
         (F.coalesce("late_count", F.lit(0)) / F.col("message_count")).alias("late_share"),
         "max_lateness_us",
     )
+
+
+def profile_message_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields and value types producers send on each topic, and since when, to catch changes of format.
+
+    Returns topic, field_name, value_type, message_count, first_arrival_ts and
+    last_arrival_ts. Only messages that are one complete JSON object have fields.
+    Nearly all messages have the same few sets of fields, so these are counted
+    first and taken apart after.
+    """
+    raw = tables.tick_messages(spark, tables_dir).select(*MESSAGE_KEY, "arrival_ts", "value")
+    messages = with_object_fields(raw).distinct()
+    first, last = F.min("arrival_ts").alias("first_arrival_ts"), F.max("arrival_ts").alias("last_arrival_ts")
+    kinds = messages.groupBy("topic", "fields").agg(F.count(F.lit(1)).alias("message_count"), first, last)
+    single = kinds.select("*", F.inline_outer("fields")).where("field_name IS NOT NULL")
+    return single.groupBy("topic", "field_name", "value_type").agg(
+        F.sum("message_count").alias("message_count"), F.min("first_arrival_ts").alias("first_arrival_ts"),
+        F.max("last_arrival_ts").alias("last_arrival_ts"),
+    )
