@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.sources import tables
 from tickflow.sources.storage import run_dir
-from tickflow.streaming import jobs
+from tickflow.streaming import jobs, price_jumps
 from tickflow.streaming.sources import folder_message_stream
 
 
@@ -99,6 +99,19 @@ def stream_repeated_record_alerts(spark: SparkSession, tables_dir: str, slices:
     return jobs.read_repeated_record_alerts(spark, f"{work}/alerts")
 
 
+def stream_price_jump_alerts(
+    spark: SparkSession, tables_dir: str, slices: int = 4, live_topic: str = "mkt.ticks.v1"
+) -> DataFrame:
+    """Live ticks whose price jumps by a tenth or more, after slices that come late, with a stop after each."""
+    work = run_dir(spark, "price-jumps-stream")
+    replay = Replay(spark, tables_dir, work, slices, late=True)
+    start = lambda messages, *folders, **how: price_jumps.start_price_jump_alerts(
+        messages.where(F.col("topic") == live_topic), *folders, **how
+    )
+    replay.run(start, f"{work}/alerts", f"{work}/checkpoint")
+    return price_jumps.read_price_jump_alerts(spark, f"{work}/alerts")
+
+
 def stream_count_apple_ticks_watermarked(spark: SparkSession, tables_dir: str, slices: int = 4) -> DataFrame:
     work = run_dir(spark, "apple-count-stream")
     replay = Replay(spark, tables_dir, work, slices)
