@@ -73,6 +73,23 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), expected[i]) for i, s in enumerate(sets)}
 
 
+def test_pages_of_one_template_do_not_meet(spark, monkeypatch):
+    """Made-up pages with the same frame and a fifth of their own text, each twice, and one near copy."""
+    rng = random.Random(8)
+    frame = [f"frame{i}" for i in range(400)]
+    own = lambda: [f"own{rng.randrange(10**9)}" for _ in range(100)]
+    pages = [" ".join(frame[:200] + own() + frame[200:]) for _ in range(300)]
+    texts = [*pages, *pages, pages[7].replace("frame9 ", "other ")]
+    candidates = []
+    components = shared_shingles.connected_components
+    monkeypatch.setattr(shared_shingles, "connected_components", lambda links: candidates.append(links.count()) or components(links))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in shared_shingles.similar_documents(docs, percent=90, shingle_words=3).collect()}
+    assert found == {i: i % 300 for i in range(600)} | {600: 7}
+    # Without the second pass all 300 pages stay, with some 2,700 links between them.
+    assert candidates[0] <= 3
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(6, 16))

@@ -2,7 +2,9 @@
 
 A document's set holds the distinct runs of ``shingle_words`` words. Similar
 sets also share elements among the smallest of each, so a first pass counts
-those alone, and documents with too few of them in common with others are done.
+those alone, and documents with too few of them in common with others are done. So
+are those with too few among all their elements, which a second pass counts for
+the rest: pages of one template that differ in their content end here.
 The elements of the rest are hashed into groups. Two sets that are similar
 enough differ in at most d elements, so of d + 1 groups at least one is the same
 in both: documents are indexed by the content of each group, and those that
@@ -104,6 +106,21 @@ def may_have_partners(elements: np.ndarray, first: np.ndarray, percent: int, mar
     return (sizes > 0) & (met >= _margin(_at_least(sizes, percent)))
 
 
+def are_mostly_shared(elements: np.ndarray, first: np.ndarray, percent: int, shared: np.ndarray) -> np.ndarray:
+    """Whether as many elements of each set are marked as in other sets as it has in common with a similar one."""
+    sizes = np.diff(first)
+    met = np.bincount(owners(first)[is_marked(shared, elements)], minlength=len(sizes))
+    return met >= _at_least(sizes, percent)
+
+
+def set_hashes(elements: np.ndarray, first: np.ndarray, salt: int) -> np.ndarray:
+    """A hash of each set's elements."""
+    total = np.zeros(len(elements) + 1, dtype=np.uint64)
+    with np.errstate(over="ignore"):
+        np.cumsum(mix(elements ^ mix(np.array([salt], dtype=np.uint64))), out=total[1:])
+        return (total[first[1:]] - total[first[:-1]]).astype(np.int64)
+
+
 def group_keys(elements: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all groups of every set, for its own class of sizes and the next, and each one's set.
 
@@ -152,12 +169,7 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Arr
 
 def _describe(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for ids, elements, first in _sets(batches, size):
-        signs = []
-        for salt in (1, 2):
-            total = np.zeros(len(elements) + 1, dtype=np.uint64)
-            with np.errstate(over="ignore"):
-                np.cumsum(mix(elements ^ mix(np.array([salt], dtype=np.uint64))), out=total[1:])
-                signs.append(pa.array((total[first[1:]] - total[first[:-1]]).astype(np.int64)))
+        signs = [pa.array(set_hashes(elements, first, salt)) for salt in (1, 2)]
         yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(first).astype(np.int64)), *signs], ["doc_id", "n_shingles", "h1", "h2"])
 
 
@@ -167,10 +179,21 @@ def _smallest(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Ite
         yield pa.RecordBatch.from_arrays([pa.array(values.astype(np.int64))], ["key"])
 
 
-def _keys(batches: Iterator[pa.RecordBatch], size: int, percent: int, marked: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _elements(batches: Iterator[pa.RecordBatch], size: int, percent: int, marked: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """All elements of the sets that may have partners, each with its set's hash."""
+    for _, elements, first in _sets(batches, size):
+        row = owners(first)
+        stays = may_have_partners(elements, first, percent, marked)[row]
+        columns = [elements[stays].astype(np.int64), set_hashes(elements, first, 1)[row[stays]]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "of_set"])
+
+
+def _keys(
+    batches: Iterator[pa.RecordBatch], size: int, percent: int, marked: np.ndarray, shared: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """One row per key of each set that may have partners."""
     for ids, elements, first in _sets(batches, size):
-        stays = may_have_partners(elements, first, percent, marked)
+        stays = may_have_partners(elements, first, percent, marked) & are_mostly_shared(elements, first, percent, shared)
         sizes = np.diff(first)[stays]
         elements = elements[ranges(first[:-1][stays], sizes)]
         keys, row = group_keys(elements, np.append(0, np.cumsum(sizes)), percent)
@@ -269,7 +292,13 @@ def similar_documents(
     distinct = sets.where("n_shingles > 0").groupBy("n_shingles", "h1", "h2").agg(F.min("doc_id").alias("class_id"))
     shown = rows.mapInArrow(lambda batches: _smallest(batches, shingle_words, percent), "key long")
     marked = docs.sparkSession.sparkContext.broadcast(bit_map(shown.groupBy("key").count().where("count > 1").select("key")))
-    keys = rows.mapInArrow(lambda batches: _keys(batches, shingle_words, percent, marked.value), "doc_id long, key long")
+    elements = rows.mapInArrow(lambda batches: _elements(batches, shingle_words, percent, marked.value), "key long, of_set long")
+    # Copies of one text do not make its elements shared.
+    sides = elements.groupBy("key").agg(F.min("of_set").alias("low"), F.max("of_set").alias("high"))
+    shared = docs.sparkSession.sparkContext.broadcast(bit_map(sides.where("low < high").select("key")))
+    keys = rows.mapInArrow(
+        lambda batches: _keys(batches, shingle_words, percent, marked.value, shared.value), "doc_id long, key long"
+    )
     # Of equal sets only the first goes on.
     keys = cut_lineage(keys.join(distinct.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi"))
     met = keys.groupBy("key").agg(F.min("doc_id").alias("first"))
