@@ -26,6 +26,7 @@ MODULES = (
     "tickflow.plans.sketches",
     "tickflow.plans.trades",
     "tickflow.plans.live_prices",
+    "tickflow.plans.minutes",
     "tickflow.plans.backlog",
     "tickflow.streaming.replay",
 )
