@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 
+from tickflow.llm import language_model
 from tickflow.llm.fingerprints import document_fingerprints, with_next_text
 from tickflow.llm.language_model import document_scores, score_texts
 from tickflow.llm.languages import code_lengths, document_languages, identify, train
@@ -135,3 +136,19 @@ def test_usual_licence_statements_are_recognised(spark):
     files = [(i, f"{i}/x", text) for i, (text, _) in enumerate(expected)]
     found = {r.doc_id: r.license for r in scan_licenses(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()}
     assert [found[i] for i in range(len(files))] == [name for _, name in expected]
+
+
+def test_mixing_weights_are_fitted_to_every_training_word(spark, monkeypatch):
+    texts = [(i, f"the word{i % 50} of the word{i % 7}") for i in range(3000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    fitted = []
+    costs = language_model.mixed_costs
+
+    def recorded(seen, words):
+        fitted.append(words if isinstance(words, np.ndarray) else np.array(words.select("n").collect()))
+        return costs(seen, words)
+
+    monkeypatch.setattr(language_model, "mixed_costs", recorded)
+    score_texts(docs, docs)
+    # Five words and the end of every text.
+    assert fitted[0][:, -1].sum() == 6 * len(texts)
