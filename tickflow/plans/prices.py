@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.text import float_text
-from tickflow.schema import MESSAGE_KEY
 from tickflow.sinks.keyed_table import PriceTable
 from tickflow.sources import tables
-from tickflow.sources.storage import input_fingerprint, run_dir, write_missing
-from tickflow.operators.decode import judged_messages
-from tickflow.streaming.prices import first_prices, last_prices, start_price_writer
+from tickflow.sources.storage import input_fingerprint, run_dir
+from tickflow.streaming.prices import start_price_writer, write_prices
 
 
 def first_price_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,12 +63,7 @@ def _write_from_table(spark: SparkSession, tables_dir: str, table: PriceTable, j
     """
     messages = tables.tick_messages(spark, tables_dir)
     writer = f"{job}-{input_fingerprint(messages)}"
-    with judged_messages(messages, ["symbol", "price"]) as (good, bad):
-        write_missing(bad, f"{table.path}/_quarantine/{job}-records", list(MESSAGE_KEY))
-        if latest:
-            table.upsert(last_prices(good), writer, 0)
-        else:
-            table.insert_if_absent(first_prices(good), writer, 0)
+    write_prices(messages, table, writer, 0, f"{table.path}/_quarantine/{job}-records", latest)
 
 
 def store_first_prices(
