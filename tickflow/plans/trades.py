@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.time import epoch_second, minute_start, second_start
-from tickflow.operators.decode import good_ticks, with_decoded
+from tickflow.operators.decode import compact, good_ticks, with_decoded
 from tickflow.operators.positions import position_ranges, unread_messages
 from tickflow.operators.sizing import broadcast_if_small
 from tickflow.schema import MESSAGE_KEY, TICK_FIELDS
 from tickflow.sinks.run_log import RunLog
 from tickflow.sinks.time_log import TimeLog
 from tickflow.sources import tables
-from tickflow.sources.storage import cut_lineage, run_dir, write_missing
+from tickflow.sources.storage import cut_lineage, run_dir, stored, write_missing
 
 # Names landed ticks among message positions; no partition of a topic is negative.
 _LANDED = ("tick_files", -1)
@@ -31,18 +31,20 @@ def _history(folder: str) -> TimeLog:
 def merge_trades(messages: DataFrame, landed: DataFrame, folder: str) -> None:
     """Add to the history in ``folder`` what it does not have of raw messages and landed ticks.
 
-    The history keeps the positions it has read as ranges, so only new rows are
-    decoded and counted, and nothing written before is read. A merge that stopped part-way is repeated.
+    Every merge leaves the positions it has read as ranges, so only new rows are
+    decoded and counted, and no trade written before is read. A merge that stopped part-way is repeated.
     """
     spark = messages.sparkSession
     log = RunLog(spark, f"{folder}/runs")
-    run, read = log.next_run(), log.last_report()
+    run, read = log.next_run(), stored(spark, f"{folder}/positions")
+    if read is not None:
+        read = read.where(F.col("run") < run).drop("run")
     topic, partition = _LANDED
     files = landed.select(
         F.lit(topic).alias("topic"), F.lit(partition).alias("partition"), F.col("seq").alias("offset"), "arrival_ts", *TICK_FIELDS
     )
     new_files = unread_messages(files, read).persist()
-    judged = with_decoded(unread_messages(messages.select(*MESSAGE_KEY, "arrival_ts", "value"), read)).persist()
+    judged = compact(with_decoded(unread_messages(messages.select(*MESSAGE_KEY, "arrival_ts", "value"), read))).persist()
     try:
         if judged.isEmpty() and new_files.isEmpty():
             return
@@ -56,7 +58,9 @@ def merge_trades(messages: DataFrame, landed: DataFrame, folder: str) -> None:
             F.min("arrival_ts").alias("first_arrival_ts"), F.sum("in_messages").alias("message_count"), F.sum("in_files").alias("file_count")
         )
         _history(folder).append(records, run)
-        log.finish(run, position_ranges(judged.select(*MESSAGE_KEY).unionByName(new_files.select(*MESSAGE_KEY)), read))
+        positions = f"{folder}/positions/run={run}"
+        write_missing(position_ranges(judged.select(*MESSAGE_KEY).unionByName(new_files.select(*MESSAGE_KEY))), positions)
+        log.finish(run, spark.read.parquet(positions).agg(F.count("*").alias("range_count")))
     finally:
         judged.unpersist()
         new_files.unpersist()

@@ -46,11 +46,6 @@ class RunLog:
         """Record that a run's output is complete; ``report`` has at least one row."""
         report.coalesce(1).write.mode("append").parquet(f"{self.folder}/done/run={run}")
 
-    def last_report(self) -> DataFrame | None:
-        """The report of the last finished run, or None before the first."""
-        reports = self.reports()
-        return reports and reports.where(F.col("run") == self._last_run("done")).drop("run")
-
     def reports(self) -> DataFrame | None:
         """Reports of all finished runs with their number in ``run``, or None before the first."""
         return self._records("done")
