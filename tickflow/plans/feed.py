@@ -9,6 +9,7 @@ from tickflow.functions.time import epoch_second, second_start
 from tickflow.operators.cumulative import prefix_sum
 from tickflow.operators.decode import (
     bad_messages,
+    compact,
     dedupe_records,
     drop_repeated,
     good_ticks,
@@ -19,7 +20,7 @@ from tickflow.operators.decode import (
 )
 from tickflow.schema import DECODED_COLUMNS, MESSAGE_KEY
 from tickflow.sources import tables
-from tickflow.sources.storage import run_dir, write_missing
+from tickflow.sources.storage import cut_lineage, run_dir, write_missing
 
 
 def decode_tick_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,13 +187,15 @@ def land_typed_ticks(
     tables_dir: str,
     output_dir: str | None = None,
     files_per_hour: int = 8,
+    rows_per_file: int = 500_000,
 ) -> DataFrame:
     """Land good ticks as a typed table partitioned by arrival date and hour, bad ones in quarantine.
 
     Rows are hash-partitioned on (arrival_date, arrival_hour, a salt of the
     message position): landing copies of a message meet in one task, where
     they are removed, and every hour is written as about ``files_per_hour``
-    files by as many tasks, so no hour is squeezed through a single task.
+    files by as many tasks, or more where they would hold over ``rows_per_file``
+    rows, so no hour is squeezed through a few tasks.
 
     Only messages that are not landed yet are written, so a rerun on the same
     input adds nothing, one after a failure completes what is there, and
@@ -201,10 +204,18 @@ def land_typed_ticks(
     """
     output_dir = output_dir or run_dir(spark, "landed-ticks")
     messages = tables.tick_messages(spark, tables_dir).select(*MESSAGE_KEY, "arrival_ts", "value")
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in MESSAGE_KEY]), F.lit(files_per_hour))
-    decoded = with_arrival_partitions(with_decoded(messages)).withColumn("_salt", salt)
     hour = ("arrival_date", "arrival_hour")
-    spread = decoded.repartition(*hour, "_salt").persist()
+    rows = F.count(F.lit(1))
+    # One small row per hour of arrival.
+    hours = cut_lineage(with_arrival_partitions(messages.select("arrival_ts")).groupBy(*hour).agg(
+        F.greatest(F.lit(files_per_hour), F.ceil(rows / F.lit(rows_per_file))).alias("_files"), rows.alias("_rows")
+    ))
+    tasks = 2 * (hours.agg(F.sum("_rows")).first()[0] or 0) // rows_per_file
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in MESSAGE_KEY]), F.col("_files"))
+    decoded = with_arrival_partitions(compact(with_decoded(messages))).join(F.broadcast(hours), list(hour))
+    decoded = decoded.withColumn("_salt", salt).drop("_files", "_rows")
+    enough = tasks <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = decoded.repartition(*([] if enough else [tasks]), *hour, "_salt").persist()
     good = spread.where(F.col("reason").isNull()).select(*DECODED_COLUMNS, *hour, "_salt").distinct()
     bad = spread.where(F.col("reason").isNotNull()).select(
         *MESSAGE_KEY, "arrival_ts", "value", "reason", *hour, "_salt"
