@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from tickflow.functions.arithmetic import wrap_int32
 from tickflow.functions.text import float_text
+from tickflow.operators import decode
 from tickflow.operators.decode import with_decoded
 from tickflow.plans import codec, feed
 from tickflow.schema import TICK_FIELDS
@@ -117,3 +118,19 @@ def test_decoded_and_quarantined_split_the_messages(spark):
     everything = feed.drop_repeated_messages(spark, tables).select("topic", "partition", "offset")
     assert good.unionByName(keys).exceptAll(everything).count() == 0
     assert everything.count() == good.count() + keys.count()
+
+
+def test_plain_wire_texts_are_read_as_parsed_ones(spark, monkeypatch):
+    tick = '{"symbol":"%s","name":"Zé","currency":"","stockExchange":"N","price":%s,"volume":%s,"last_trade_time":"%s"}'
+    times = ("2024-02-29 23:59:59", "2023-02-29 10:00:00", "0000-01-01 00:00:00", "2024-01-01 24:00:00", "2024-01-01 10:00:60")
+    plain = [tick % ("A,:b", price, 7, times[0]) for price in ("0", "112.02", "16777217", "0.1", "123456789.12345678")]
+    plain += [tick % ("A", "1.5", volume, time) for volume in (0, 123456789012345678) for time in times]
+    # The same texts with a space need the parser.
+    texts = [(i, text) for i, text in enumerate(plain)] + [(i, text.replace("{", "{ ")) for i, text in enumerate(plain)]
+    found = with_decoded(spark.createDataFrame(texts, "id int, value string")).drop("value").distinct()
+    assert found.count() == len(plain)
+    other = [tick % ("A", "01", 1, times[0]), tick % ("A", "1", "1.0", times[0]), tick % ("A\\", "1", 1, times[0]), plain[0] + "1"]
+    assert with_decoded(spark.createDataFrame([(t,) for t in other], "value string")).where("reason IS NULL").count() == 0
+    # Plain texts are not parsed.
+    monkeypatch.setattr(decode, "parse_json", lambda value: F.raise_error(F.lit("parsed")).cast("variant"))
+    assert with_decoded(spark.createDataFrame(texts[:5], "id int, value string")).where("reason IS NULL").count() == 5

@@ -77,3 +77,16 @@ def test_positions_as_ranges(spark):
     held = [(r.topic, r.partition, o) for r in ranges for o in range(r.first, r.last + 1)]
     assert sorted(held) == sorted(set(places))
     assert len(ranges) == sum((t, p, o - 1) not in set(places) for t, p, o in set(places))
+
+
+def test_only_records_that_come_again_are_counted_by_window(spark, monkeypatch):
+    count, counted = jobs.sliding_counts, []
+
+    def seen(ticks, *how):
+        counted.append(ticks.count())
+        return count(ticks, *how)
+
+    monkeypatch.setattr(jobs, "sliding_counts", seen)
+    alerts = replay.stream_repeated_record_alerts(spark, data_dir("sf0.01"), slices=3).toPandas()
+    assert_same_rows(alerts, duckdb_frame(load("stream_repeated_record_alerts"), data_dir("sf0.01")))
+    assert 0 < len(alerts) < sum(counted) < feed.decode_tick_messages(spark, data_dir("sf0.01")).count() / 4
