@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from handmade import at, message_text
 from test_plans import physical_plan
-from tickflow.operators import positions
+from tickflow.operators import positions, sizing
 from tickflow.operators.decode import drop_repeated
 from tickflow.operators.windows import second_panes, sliding_sums, sums_between_changes
 from tickflow.plans import feed
@@ -83,3 +83,10 @@ def test_copies_are_removed_after_the_shuffle_only(spark):
     plan = physical_plan(drop_repeated(messages.select("topic", "partition", "offset", "arrival_ts")))
     tree = plan[: plan.index("(1)\n") if "(1)\n" in plan else None].split("\n\n")[0]
     assert tree.count("Exchange") == 1 and "HashAggregate" not in tree[tree.index("Exchange"):]
+
+
+def test_large_tables_get_more_tasks_to_remove_copies(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_A_TASK", 50)
+    rows = spark.read.parquet(f"{tables()}/tick_messages.parquet").count()
+    plan = physical_plan(feed.decode_tick_messages(spark, tables()))
+    assert f", {rows // 50})" in plan and rows // 50 > spark.sparkContext.defaultParallelism

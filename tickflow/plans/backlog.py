@@ -59,7 +59,7 @@ def relay_unread(
         (F.col("offset") >= F.col("start_offset")) & (F.col("offset") < F.col("until_offset"))
     )
     # Decoded once for quotes, bad messages and counts.
-    judged = with_decoded(drop_repeated(read.select(*MESSAGE_KEY, "arrival_ts", "value"))).persist()
+    judged = with_decoded(drop_repeated(read.select(*MESSAGE_KEY, "arrival_ts", "value"), near)).persist()
     try:
         good = judged.where("reason IS NULL")
         quotes = good.select(*MESSAGE_KEY, F.lit(None).cast("string").alias("msg_key"), quote_text(F.col("symbol"), F.col("price")).alias("value"))

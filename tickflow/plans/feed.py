@@ -135,7 +135,7 @@ def producer_fault_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = with_decoded(messages).select(
         *MESSAGE_KEY, "arrival_ts", "producer", "resent", F.col("reason").isNotNull().alias("bad")
     )
-    marked = with_high_water(drop_repeated(judged))
+    marked = with_high_water(drop_repeated(judged, messages))
     return marked.groupBy("producer").agg(
         F.count(F.lit(1)).alias("message_count"),
         F.count_if("bad").alias("bad_count"),

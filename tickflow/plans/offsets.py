@@ -44,7 +44,7 @@ def resume_from_committed_offsets(
     read = messages.join(broadcast_if_small(starts), ["topic", "partition"]).where(
         F.col("offset") >= F.col("start_offset")
     )
-    return drop_repeated(read.select(*RESUMED_COLUMNS))
+    return drop_repeated(read.select(*RESUMED_COLUMNS), messages)
 
 
 def commit_group_offsets(
