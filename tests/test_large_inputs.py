@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -10,7 +12,7 @@ from test_plans import physical_plan
 from tickflow.operators import positions, sizing
 from tickflow.operators.decode import drop_repeated
 from tickflow.operators.windows import second_panes, sliding_sums, sums_between_changes
-from tickflow.plans import feed
+from tickflow.plans import feed, tick_windows
 from tickflow.schema import MESSAGE_SCHEMA
 from tickflow.sinks.keyed_table import PriceTable
 from tickflow.streaming import jobs, replay
@@ -90,3 +92,13 @@ def test_large_tables_get_more_tasks_to_remove_copies(spark, monkeypatch):
     rows = spark.read.parquet(f"{tables()}/tick_messages.parquet").count()
     plan = physical_plan(feed.decode_tick_messages(spark, tables()))
     assert f", {rows // 50})" in plan and rows // 50 > spark.sparkContext.defaultParallelism
+
+
+def test_ticks_of_large_tables_are_ranked_by_more_tasks(spark, monkeypatch):
+    expected = tick_windows.join_recent_ticks_to_symbol_volume(spark, tables()).cache()
+    assert expected.count() > 0
+    monkeypatch.setattr(sizing, "ROWS_A_TASK", 50)
+    found = tick_windows.join_recent_ticks_to_symbol_volume(spark, tables())
+    tasks = spark.read.parquet(f"{tables()}/tick_messages.parquet").count() // 50
+    assert re.search(rf"hashpartitioning\(symbol#\d+, _sec#\d+L, {tasks}\)", physical_plan(found))
+    assert same(found, expected)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.time import epoch_second, minute_start, sliding_window_ends
 from tickflow.operators.joins import window_sum_join
 from tickflow.operators.ranking import top_k_per_group
+from tickflow.operators.sizing import tasks_for
 from tickflow.operators.windows import (
     assign_windows,
     sliding_counts,
@@ -21,6 +22,7 @@ from tickflow.operators.windows import (
 )
 from tickflow.plans.inputs import decoded_ticks, landed_ticks
 from tickflow.schema import TICK_FIELDS
+from tickflow.sources import tables
 from tickflow.sources.storage import cut_lineage
 
 
@@ -252,7 +254,9 @@ def join_recent_ticks_to_symbol_volume(
     message position.
     """
     ticks = decoded_ticks(spark, tables_dir)
-    joined = window_sum_join(ticks, ["topic", "partition", "offset", "name"], short=short, long=long)
+    # Ranking sorts every tick once per window, so a large table needs more tasks here, too.
+    tasks = tasks_for(tables.tick_messages(spark, tables_dir))
+    joined = window_sum_join(ticks, ["topic", "partition", "offset", "name"], short=short, long=long, tasks=tasks)
     order = [
         F.col("volume_30s").desc(),
         F.col("symbol").asc(),
