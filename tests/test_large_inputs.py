@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from handmade import at, message_text
 from test_plans import physical_plan
-from tickflow.operators import positions, sizing
+from tickflow.operators import decode, positions, sizing
 from tickflow.operators.decode import drop_repeated
 from tickflow.operators.windows import second_panes, sliding_sums, sums_between_changes
-from tickflow.plans import feed, tick_windows
-from tickflow.schema import MESSAGE_SCHEMA
+from tickflow.plans import feed, tick_windows, totals
+from tickflow.schema import MESSAGE_KEY, MESSAGE_SCHEMA
 from tickflow.sinks.keyed_table import PriceTable
 from tickflow.streaming import jobs, replay
 from tickflow.streaming.prices import write_prices
@@ -102,3 +103,22 @@ def test_ticks_of_large_tables_are_ranked_by_more_tasks(spark, monkeypatch):
     tasks = spark.read.parquet(f"{tables()}/tick_messages.parquet").count() // 50
     assert re.search(rf"hashpartitioning\(symbol#\d+, _sec#\d+L, {tasks}\)", physical_plan(found))
     assert same(found, expected)
+
+
+@pytest.mark.parametrize(
+    "job, fields",
+    [
+        (tick_windows.join_recent_ticks_to_symbol_volume, {"symbol", "name", "volume"}),
+        (totals.running_volume_by_name, {"name", "volume"}),
+    ],
+)
+def test_only_needed_fields_are_shuffled_to_remove_copies(spark, monkeypatch, job, fields):
+    shuffled = []
+
+    def recorded(ticks, source=None):
+        shuffled.append(set(ticks.columns))
+        return drop_repeated(ticks, source)
+
+    monkeypatch.setattr(decode, "drop_repeated", recorded)
+    job(spark, tables())
+    assert shuffled == [{*MESSAGE_KEY, "arrival_ts", *fields}]

@@ -253,7 +253,7 @@ def join_recent_ticks_to_symbol_volume(
     over the long window; pairs are ranked by that volume, then symbol, then
     message position.
     """
-    ticks = decoded_ticks(spark, tables_dir)
+    ticks = decoded_ticks(spark, tables_dir, ["symbol", "name", "volume"])
     # Ranking sorts every tick once per window, so a large table needs more tasks here, too.
     tasks = tasks_for(tables.tick_messages(spark, tables_dir))
     joined = window_sum_join(ticks, ["topic", "partition", "offset", "name"], short=short, long=long, tasks=tasks)

@@ -21,7 +21,7 @@ def running_volume_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Names compare exactly; ties in total go to the smaller name by code point.
     """
-    totals = decoded_ticks(spark, tables_dir).groupBy("name").agg(
+    totals = decoded_ticks(spark, tables_dir, ["name", "volume"]).groupBy("name").agg(
         F.sum("volume").cast("long").alias("total_volume")
     )
     return rank_all(totals, [F.col("total_volume").desc(), F.col("name").asc()]).select(
@@ -35,7 +35,7 @@ def running_volume_by_name_int32(spark: SparkSession, tables_dir: str) -> DataFr
     The exact sum is taken as a 38-digit decimal, which cannot overflow, and
     wrapped once; adding in 32 bits gives the same value.
     """
-    totals = decoded_ticks(spark, tables_dir).groupBy("name").agg(
+    totals = decoded_ticks(spark, tables_dir, ["name", "volume"]).groupBy("name").agg(
         F.sum(F.col("volume").cast("decimal(38,0)")).alias("_total")
     )
     return totals.select("name", wrap_int32(F.col("_total")).alias("total_volume"))
@@ -74,7 +74,7 @@ def running_volume_top_ten_per_second(spark: SparkSession, tables_dir: str, k: i
     Batches are every second from the first good tick's second to the last's,
     idle seconds included; totals never expire.
     """
-    return top_totals_per_second(decoded_ticks(spark, tables_dir).select("name", "volume", "arrival_ts"), k)
+    return top_totals_per_second(decoded_ticks(spark, tables_dir, ["name", "volume"]).select("name", "volume", "arrival_ts"), k)
 
 
 def _ranges_within(first: Column, end: Column) -> Column:
