@@ -109,6 +109,7 @@ def test_ticks_of_large_tables_are_ranked_by_more_tasks(spark, monkeypatch):
     "job, fields",
     [
         (tick_windows.join_recent_ticks_to_symbol_volume, {"symbol", "name", "volume"}),
+        (tick_windows.count_apple_ticks_by_window, {"name"}),
         (totals.running_volume_by_name, {"name", "volume"}),
     ],
 )

@@ -201,7 +201,7 @@ def count_apple_ticks_by_window(
     (one row per second with any good tick) is materialised once: it yields
     both the zero-fill bounds and the counts.
     """
-    ticks = decoded_ticks(spark, tables_dir)
+    ticks = decoded_ticks(spark, tables_dir, ["name"])
     panes = cut_lineage(
         ticks.groupBy(epoch_second(F.col("arrival_ts")).alias("_sec")).agg(
             F.count_if(F.col("name") == F.lit(name)).alias("_hits")
